@@ -1,0 +1,17 @@
+"""Join helpers with an explicit size check before any broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "inner",
+                   row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join a fact table to a dimension, broadcasting the dimension only when
+    a count shows it is small; beyond the limit Spark shuffles both sides."""
+    small = dim.limit(row_limit + 1).count() <= row_limit
+    return facts.join(F.broadcast(dim) if small else dim, on, how)
