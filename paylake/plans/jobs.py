@@ -157,30 +157,61 @@ def quality_gate(lake: Lake, bronze: DataFrame, table_name: str = "bronze_paymen
 
 # ----------------------------------------------------------------- refresh
 
+class _ModelWriter:
+    """Writes models, each replacing its previous content, and records row counts.
+
+    Downstream models read the written upstream tables, so every step starts
+    from a short lineage instead of recomputing Silver from Bronze.
+    """
+
+    def __init__(self, lake: Lake):
+        self.lake = lake
+        self.written: list[tuple[str, int]] = []
+
+    def put(self, name: str, df: DataFrame) -> DataFrame:
+        self.lake.replace(df, name)
+        out = self.lake.read(name)
+        self.written.append((name, out.count()))
+        return out
+
+    def report(self) -> DataFrame:
+        return self.lake.spark.createDataFrame(self.written, "table_name string, row_count bigint")
+
+
+def build_payment_models(lake: Lake, bronze_payments: DataFrame) -> DataFrame:
+    """Silver payments, customer statistics, risk profile and payment facts."""
+    w = _ModelWriter(lake)
+    silver = w.put("silver_payments", customers.silver_payments(bronze_payments))
+    w.put("customer_stats", customers.customer_stats(silver))
+    profile = w.put("customer_risk_profile", customers.customer_risk_profile(silver))
+    w.put("fact_transactions", customers.fact_transactions(silver, profile))
+    return w.report()
+
+
+def build_price_models(lake: Lake, bronze_prices: DataFrame, listing: DataFrame) -> DataFrame:
+    """Silver prices, the ticker dimension and daily returns."""
+    w = _ModelWriter(lake)
+    silver_px = w.put("silver_prices", prices.silver_prices(bronze_prices))
+    dim = w.put("ticker_dimension", prices.ticker_dimension(listing))
+    w.put("daily_returns", prices.daily_returns(silver_px, dim))
+    return w.report()
+
+
 def build_models(lake: Lake, bronze_payments: DataFrame, bronze_prices: DataFrame,
                  listing: DataFrame) -> DataFrame:
     """Write the seven Silver and Gold models in dependency order.
 
-    Each model replaces its previous content and downstream models read the
-    written upstream tables, so each step starts from a short lineage.
     Returns (table_name, row_count) per model.
     """
-    written = []
-
-    def put(name: str, df: DataFrame) -> DataFrame:
-        lake.replace(df, name)
-        out = lake.read(name)
-        written.append((name, out.count()))
-        return out
-
-    silver = put("silver_payments", customers.silver_payments(bronze_payments))
-    put("customer_stats", customers.customer_stats(silver))
-    silver_px = put("silver_prices", prices.silver_prices(bronze_prices))
-    profile = put("customer_risk_profile", customers.customer_risk_profile(silver))
-    dim = put("ticker_dimension", prices.ticker_dimension(listing))
-    put("fact_transactions", customers.fact_transactions(silver, profile))
-    put("daily_returns", prices.daily_returns(silver_px, dim))
-    return lake.spark.createDataFrame(written, "table_name string, row_count bigint")
+    w = _ModelWriter(lake)
+    silver = w.put("silver_payments", customers.silver_payments(bronze_payments))
+    w.put("customer_stats", customers.customer_stats(silver))
+    silver_px = w.put("silver_prices", prices.silver_prices(bronze_prices))
+    profile = w.put("customer_risk_profile", customers.customer_risk_profile(silver))
+    dim = w.put("ticker_dimension", prices.ticker_dimension(listing))
+    w.put("fact_transactions", customers.fact_transactions(silver, profile))
+    w.put("daily_returns", prices.daily_returns(silver_px, dim))
+    return w.report()
 
 
 def refresh_gold(lake: Lake, bronze_payments: DataFrame, bronze_prices: DataFrame, listing: DataFrame,
