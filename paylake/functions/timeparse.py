@@ -16,35 +16,21 @@ from pyspark.sql import functions as F
 INSTANT_PATTERN = (r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?"
                    r"(Z|[+-]\d{2}:\d{2})?)?$")
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-_CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-
-
-def _group(col: Column, idx: int) -> Column:
-    return F.regexp_extract(col, INSTANT_PATTERN, idx)
+_CANONICAL_FORMAT = "yyyy-MM-dd['T'HH:mm[:ss[.SSSSSS]]]XXX"
 
 
 def parse_instant(text: Column) -> Column:
     """Text to TIMESTAMP, null unless it is a real calendar date-time.
 
     A bare date is its midnight; a missing zone or ``Z`` means UTC; fractions
-    beyond microseconds are truncated.
+    beyond microseconds are truncated. After the pattern check the text is
+    normalised ('T' separator, at most six fraction digits, explicit zone) and
+    read by one strict formatter, which also rejects impossible dates and times.
     """
-    day = _group(text, 1)
-    hour = _group(text, 2)
-    minute = _group(text, 3)
-    second = _group(text, 4)
-    fraction = _group(text, 5)
-    zone = _group(text, 6)
-    canonical = F.concat(
-        day, F.lit("T"),
-        F.when(hour == "", F.lit("00")).otherwise(hour), F.lit(":"),
-        F.when(minute == "", F.lit("00")).otherwise(minute), F.lit(":"),
-        F.when(second == "", F.lit("00")).otherwise(second), F.lit("."),
-        F.rpad(F.substring(fraction, 1, 6), 6, "0"),
-        F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone),
-    )
-    return F.when(text.rlike(INSTANT_PATTERN),
-                  F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT)))
+    canonical = F.regexp_replace(F.translate(text, " ", "T"), r"(\.\d{6})\d+", "$1")
+    canonical = F.when(canonical.rlike(r"(Z|[+-]\d{2}:\d{2})$"), canonical) \
+        .otherwise(F.concat(canonical, F.lit("Z")))
+    return F.when(text.rlike(INSTANT_PATTERN), F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT)))
 
 
 def parse_iso_date(text: Column) -> Column:

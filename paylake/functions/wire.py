@@ -16,11 +16,17 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_OBJECT_SHAPE = r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"
+_JSON_SPACE = " \t\r\n"
+
+
+def is_one_object(text: Column) -> Column:
+    """True when the text, apart from JSON white space, starts with '{' and ends with '}'."""
+    space = F.lit(_JSON_SPACE)
+    return F.coalesce(F.ltrim(text, space).startswith("{") & F.rtrim(text, space).endswith("}"), F.lit(False))
 
 
 def raw_text(value: Column) -> Column:
@@ -28,16 +34,24 @@ def raw_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def decode_wire(text: Column, schema: T.StructType) -> list[Column]:
-    """One column per wire field, named as in ``schema``."""
-    parsed = F.from_json(text, schema)
-    whole = text.rlike(_OBJECT_SHAPE)
+def decode_wire(frame: DataFrame, text: str, schema: T.StructType, keep: list[str]) -> DataFrame:
+    """``keep`` columns, the text column and one column per wire field.
+
+    The payload is parsed once per row: the parsed struct is turned into
+    columns by ``inline`` over a one-element array. A generator is an
+    optimisation barrier, so Catalyst neither splits the parse into one
+    ``from_json`` per field nor copies it into filters pushed down later.
+    """
+    parsed = F.inline(F.array(F.struct(is_one_object(F.col(text)).alias("_whole"),
+                                       F.from_json(F.col(text), schema).alias("_json"))))
+    raw = frame.select(*keep, text, parsed)
+    whole = F.col("_whole")
     out = []
     for field in schema.fields:
-        value = parsed.getField(field.name)
+        value = F.col("_json").getField(field.name)
         if isinstance(field.dataType, T.DoubleType):
-            quoted = text.rlike(r'"' + re.escape(field.name) + r'"[ \t\r\n]*:[ \t\r\n]*"')
+            quoted = F.col(text).rlike(r'"' + re.escape(field.name) + r'"[ \t\r\n]*:[ \t\r\n]*"')
             value = F.when(F.isnan(value) | (F.abs(value) == float("inf")),
                            F.when(~quoted, value)).otherwise(value)
         out.append(F.when(whole, value).alias(field.name))
-    return out
+    return raw.select(*keep, text, *out)

@@ -27,7 +27,7 @@ PII_FIELDS = ("sender_national_id", "sender_account", "receiver_account")
 def decode_messages(feed: DataFrame, schema, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Envelope rows to their position, raw text and typed wire fields."""
     staged = feed.select(*keep, raw_text(F.col("value")).alias("raw_text"))
-    return staged.select(*keep, "raw_text", *decode_wire(F.col("raw_text"), schema))
+    return decode_wire(staged, "raw_text", schema, list(keep))
 
 
 def decode_payments(feed: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
