@@ -100,3 +100,8 @@ BRONZE_TABLES = {
     "prices": (BRONZE_PRICES, "trade_date"),
     "quarantine": (QUARANTINE, None),
 }
+
+
+def as_nullable(schema: T.StructType) -> T.StructType:
+    """The same columns with every field nullable (how stored rows may arrive)."""
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
