@@ -61,15 +61,22 @@ class Lake:
         if partition_col:
             writer = writer.partitionBy(partition_col)
         writer.parquet(self.location(name))
+        self.refresh(name)
+
+    def refresh(self, name: str) -> None:
+        """Forget cached listings of a table after it was written."""
+        self.spark.catalog.refreshByPath(self.location(name))
 
     def replace(self, df: DataFrame, name: str) -> None:
         """Replace a whole (unpartitioned) table; ``df`` must not read it."""
         df.write.mode("overwrite").parquet(self.location(name))
+        self.refresh(name)
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_col: str) -> None:
         """Replace exactly the partitions present in ``df``; ``df`` must not read the table."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(self.location(name)))
+        self.refresh(name)
 
     def staging_location(self, label: str) -> str:
         return f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
@@ -93,22 +100,41 @@ class Lake:
 
         ``new_content`` may read the table itself. ``touched`` lists the
         partition values to replace (default: those in ``new_content``); a
-        touched partition that ends up with no rows is emptied by rewriting the
-        table through staging.
+        touched partition left without rows is cleared, other partitions are
+        never rewritten.
         """
         staged = self.stage(new_content.select(*[f.name for f in schema.fields]), name, partition_col)
         if touched is not None:
-            kept_dates = staged.select(partition_col).distinct()
-            emptied = touched.select(partition_col).distinct().join(kept_dates, partition_col, "left_anti")
-            if not emptied.isEmpty():
-                current = self.read(name, schema)
-                whole = current.join(touched.select(partition_col).distinct(), partition_col, "left_anti") \
-                    .select(*staged.columns).unionByName(staged)
-                restaged = self.stage(whole, name, partition_col)
-                restaged.write.mode("overwrite").option("partitionOverwriteMode", "static") \
-                    .partitionBy(partition_col).parquet(self.location(name))
-                return
-        self.overwrite_partitions(staged, name, partition_col)
+            kept = staged.select(partition_col).distinct()
+            emptied = [r[0] for r in touched.select(partition_col).distinct()
+                       .join(kept, partition_col, "left_anti").collect()]
+            if emptied:
+                self.clear_partitions(name, schema, partition_col, emptied)
+        if not staged.isEmpty():
+            self.overwrite_partitions(staged, name, partition_col)
+
+    def clear_partitions(self, name: str, schema: T.StructType, partition_col: str, values: list) -> None:
+        """Remove every row of the given partitions and nothing else.
+
+        The folder is registered for the duration of the call as an external
+        catalog table, so that a static-partition ``INSERT OVERWRITE`` of no
+        rows can clear each partition; dropping an external table keeps its files.
+        """
+        alias = f"paylake_clear_{uuid.uuid4().hex[:12]}"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        no_rows = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                            for f in schema.fields if f.name != partition_col)
+        part_type = schema[partition_col].dataType.simpleString()
+        self.spark.sql(f"CREATE TABLE {alias} ({columns}) USING parquet PARTITIONED BY (`{partition_col}`) "
+                       f"LOCATION '{self.location(name)}'")
+        try:
+            self.spark.sql(f"ALTER TABLE {alias} RECOVER PARTITIONS")
+            for value in values:
+                self.spark.sql(f"INSERT OVERWRITE {alias} PARTITION (`{partition_col}` = {part_type} '{value}') "
+                               f"SELECT {no_rows} WHERE false")
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {alias}")
+            self.refresh(name)
 
     # ---------------------------------------------------------- compaction
 
@@ -136,8 +162,9 @@ class Lake:
         plan = stats.select(partition_col, "files", "bytes", "rows", ideal.alias("target_files"))
         plan = plan.withColumn("rewrite", (F.col("bytes") / F.col("files") < target_bytes)
                                & (F.col("files") > F.col("target_files")))
+        # One row per partition: collected before the rewrite changes the files it describes.
+        plan = self.spark.createDataFrame(plan.collect(), plan.schema)
         chosen = plan.where("rewrite").select(partition_col, "target_files")
-        # One row per rewritten partition: a broadcast of a per-day table.
         if chosen.isEmpty():
             return plan
         rows = self.read(name, schema).join(F.broadcast(chosen), partition_col)
