@@ -85,12 +85,21 @@ def price_rules() -> list[tuple[str, Column]]:
     return rules
 
 
+def _judged(decoded: DataFrame, derived: list[Column]) -> DataFrame:
+    """Add derived columns through a one-row generator, so that each is computed
+    once per message even when a filter on it is pushed below later projections."""
+    return decoded.select("*", F.inline(F.array(F.struct(*derived))))
+
+
 def with_payment_reason(decoded: DataFrame) -> DataFrame:
-    return decoded.withColumn("rejection_reason", _first_failure(payment_rules()))
+    """Add ``rejection_reason`` and the parsed ``event_ts``."""
+    return _judged(decoded, [_first_failure(payment_rules()).alias("rejection_reason"),
+                             parse_instant(F.col("event_timestamp")).alias("event_ts")])
 
 
 def with_price_reason(decoded: DataFrame) -> DataFrame:
-    return decoded.withColumn("rejection_reason", _first_failure(price_rules()))
+    """Add ``rejection_reason``."""
+    return _judged(decoded, [_first_failure(price_rules()).alias("rejection_reason")])
 
 
 def validate_payments(feed: DataFrame) -> DataFrame:
@@ -122,7 +131,7 @@ def bronze_payment_rows(staged: DataFrame, run_id: Column | str, batch_time: Col
                         salt: str = LAKE_SALT) -> DataFrame:
     """Accepted, decoded payments (with partition/offset) to Bronze rows."""
     run = F.lit(run_id) if isinstance(run_id, str) else run_id
-    event_ts = parse_instant(F.col("event_timestamp"))
+    event_ts = F.col("event_ts") if "event_ts" in staged.columns else parse_instant(F.col("event_timestamp"))
     return staged.select(
         F.col("transaction_id"), *masked_pii_columns(salt),
         F.col("amount_thb"), F.col("merchant_category"), F.col("channel"),
@@ -158,9 +167,24 @@ def feed_bars(staged: DataFrame) -> DataFrame:
                          F.col("offset").cast("long").alias("offset"))
 
 
+def spread(feed: DataFrame) -> DataFrame:
+    """Spread messages over every core when the source arrives in fewer splits.
+
+    Decoding is CPU-bound; a log stored as one large file, or a topic with few
+    partitions, would otherwise be parsed by a handful of tasks. Sources that
+    already have enough splits are left as they are (no shuffle).
+    """
+    if feed.isStreaming:
+        return feed
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() < cores:
+        return feed.repartition(cores)
+    return feed
+
+
 def stage_payments(feed: DataFrame) -> DataFrame:
     """Decode and judge payment messages, keeping envelope lineage."""
-    return with_payment_reason(decode_payments(feed, keep=("topic", "partition", "offset", "timestamp")))
+    return with_payment_reason(decode_payments(spread(feed), keep=("topic", "partition", "offset", "timestamp")))
 
 
 def stage_prices(feed: DataFrame) -> DataFrame:
