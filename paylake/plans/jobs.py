@@ -126,8 +126,7 @@ def merge_price_corrections(lake: Lake, source: DataFrame) -> None:
 
 
 def upsert_bars(lake: Lake, winners: DataFrame) -> None:
-    """Make each key of ``winners`` end with exactly its winner row."""
-    create_bronze_tables(lake)
+    """Make each key of ``winners`` end with exactly its winner row (the price table must exist)."""
     touched = winners.select("trade_date").distinct()
     target = read_prices(lake).join(F.broadcast(touched), "trade_date").select(*PRICE_COLUMNS)
     lake.rewrite_partitions(PRICES, BRONZE_PRICES, "trade_date", prices.replace_keys(target, winners))

@@ -47,7 +47,12 @@ class Lake:
         writer = self.spark.createDataFrame([], schema).write.mode("errorifexists")
         if partition_col:
             writer = writer.partitionBy(partition_col)
-        writer.parquet(self.location(name))
+        try:
+            writer.parquet(self.location(name))
+        except AnalysisException:
+            if self.exists(name):
+                return False
+            raise
         return True
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
