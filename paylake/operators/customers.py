@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paylake.functions.timeparse import utc_midnight
 from paylake.operators.timeline import DEFAULT_BUCKET_SECONDS, bucket_of, running_totals
 from paylake.schemas import SILVER_PAYMENT_COLUMNS
+from paylake.session import materialize
 
 # Risk tier thresholds: HIGH needs both, MEDIUM either.
 HIGH_MIN_AVERAGE = 5000
@@ -132,7 +133,8 @@ def tier_points(silver: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS)
 
 def customer_risk_history(silver: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Type 2 history: one half-open interval per run of equal tiers per sender."""
-    points = tier_points(silver, bucket_seconds)
+    # The tier points feed two branches below; continue from one written copy.
+    points = materialize(tier_points(silver, bucket_seconds))
     starts = points.where(F.col("prev_tier").isNull() | (F.col("prev_tier") != F.col("risk_tier")))
     starts = starts.select("customer_hash", F.col("t").alias("valid_from"), "risk_tier", "_b")
     # The next run start: inside a bucket by lead; otherwise the first start of

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paylake.functions.timeparse import fixed_instant
 from paylake.operators import customers, fraud, ingest, monitor
-from paylake.session import pin_utc
+from paylake.session import materialize, pin_utc
 from paylake.sources.tables import read_table
 
 # Run id and batch time stamped on rows by a one-off batch ingestion.
@@ -78,6 +78,11 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.silver_payments(_bronze(spark, data_dir))
 
 
+def _shared_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver payments written once for plans that read them several times."""
+    return materialize(_silver(spark, data_dir))
+
+
 def silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest stored copy of each payment id, when that copy is masked."""
     return _silver(spark, data_dir)
@@ -95,29 +100,29 @@ def customer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver payments with their sender's present tier (point-in-time join)."""
-    silver = _silver(spark, data_dir)
+    silver = _shared_silver(spark, data_dir)
     return customers.fact_transactions(silver, customers.customer_risk_profile(silver))
 
 
 def customer_risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's tier history: one interval per run of equal tiers."""
-    return customers.customer_risk_history(_silver(spark, data_dir))
+    return customers.customer_risk_history(_shared_silver(spark, data_dir))
 
 
 def fact_transactions_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver payments with the tier their sender had at that moment."""
-    silver = _silver(spark, data_dir)
+    silver = _shared_silver(spark, data_dir)
     return customers.fact_transactions_history(silver, customers.customer_risk_history(silver))
 
 
 def risk_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a sender's tier, with the tiers before and after."""
-    return customers.risk_tier_transitions(customers.customer_risk_history(_silver(spark, data_dir)))
+    return customers.risk_tier_transitions(customers.customer_risk_history(_shared_silver(spark, data_dir)))
 
 
 def risk_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Senders and payments per risk tier."""
-    silver = _silver(spark, data_dir)
+    silver = _shared_silver(spark, data_dir)
     profile = customers.customer_risk_profile(silver)
     return customers.risk_tier_counts(profile, customers.fact_transactions(silver, profile))
 
@@ -150,7 +155,7 @@ def anomaly_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fraud.fraud_features(_silver(spark, data_dir))
+    return fraud.fraud_features(_shared_silver(spark, data_dir))
 
 
 def fraud_velocity_burst(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,10 +58,25 @@ def shared_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; name a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="paylake-")
     spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+    spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
     return root
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder below the shared root for one run of one job."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Used where one expensive intermediate (Silver payments, per-instant tier
+    points) feeds several branches of a plan: the branches then scan the copy
+    instead of recomputing its shuffles, and a lost executor does not force a
+    recomputation from Bronze.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
+    return df.checkpoint(eager=True)
