@@ -51,3 +51,21 @@ def utc_midnight(day: Column) -> Column:
 def fixed_instant(text: str) -> Column:
     """A literal instant from ISO text, read as UTC when it has no zone."""
     return parse_instant(F.lit(text))
+
+
+def utc_iso_text(instant: Column) -> Column:
+    """ISO-8601 text of an instant in UTC with microseconds and '+00:00',
+    whatever the session time zone (built from epoch microseconds)."""
+    micros = F.unix_micros(instant)
+    day_us = F.lit(86_400_000_000)
+    time_of_day = F.pmod(micros, day_us)
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("long").cast("string"), 2, "0")
+
+    day = F.date_format(F.date_from_unix_date(F.floor(micros / day_us).cast("int")), "yyyy-MM-dd")
+    return F.when(instant.isNotNull(), F.concat(
+        day, F.lit("T"), two(F.floor(time_of_day / 3_600_000_000)), F.lit(":"),
+        two(F.floor(F.pmod(time_of_day, F.lit(3_600_000_000)) / 60_000_000)), F.lit(":"),
+        two(F.floor(F.pmod(time_of_day, F.lit(60_000_000)) / 1_000_000)), F.lit("."),
+        F.lpad(F.pmod(time_of_day, F.lit(1_000_000)).cast("string"), 6, "0"), F.lit("+00:00")))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylake.functions.masking import LAKE_SALT, hash_national_id, mask_account
-from paylake.functions.timeparse import parse_instant, parse_iso_date, utc_date
+from paylake.functions.timeparse import parse_instant, parse_iso_date, utc_date, utc_iso_text
 from paylake.functions.wire import decode_wire, raw_text
 from paylake.schemas import PAYMENT_WIRE, PRICE_WIRE
 
@@ -253,17 +253,25 @@ def quarantine_dataframe(records: DataFrame, reason: str, topic: str, run_id: st
 
 # ---------------------------------------------------------------- encoding
 
+def encode_messages(rows: DataFrame, topic: str, fields: list[Column], key: Column | None = None) -> DataFrame:
+    """Rows as messages of a topic: optional UTF-8 key, JSON object value.
+
+    ``fields`` are the named columns of the JSON object; nulls are written as
+    JSON null. The result can be written to a Kafka sink or stored as a log.
+    """
+    value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    key_col = F.encode(key.cast("string"), "UTF-8") if key is not None else F.lit(None).cast("binary")
+    return rows.select(F.lit(topic).alias("topic"), key_col.alias("key"), F.encode(value, "UTF-8").alias("value"))
+
+
 def encode_price_messages(bars: DataFrame, topic: str = "equity_prices") -> DataFrame:
     """Stored bars as price-topic messages (null key, JSON value).
 
     Dates are written YYYY-MM-DD and ``ingested_at`` as ISO-8601 with a UTC
     offset and microseconds, so decoding the messages gives the bars back.
     """
-    body = F.struct(
-        F.col("ticker"), F.date_format("trade_date", "yyyy-MM-dd").alias("trade_date"),
-        F.col("open"), F.col("high"), F.col("low"), F.col("close"), F.col("volume"),
-        F.date_format(F.col("ingested_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'").alias("ingested_at"),
-        F.col("is_correction"),
-        F.date_format("correction_for_date", "yyyy-MM-dd").alias("correction_for_date"))
-    return bars.select(F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"),
-                       F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8").alias("value"))
+    fields = [F.col("ticker"), F.date_format("trade_date", "yyyy-MM-dd").alias("trade_date"),
+              F.col("open"), F.col("high"), F.col("low"), F.col("close"), F.col("volume"),
+              utc_iso_text(F.col("ingested_at")).alias("ingested_at"), F.col("is_correction"),
+              F.date_format("correction_for_date", "yyyy-MM-dd").alias("correction_for_date")]
+    return encode_messages(bars, topic, fields).select("topic", "key", "value")

@@ -18,7 +18,7 @@ from paylake.plans import jobs
 from paylake.plans.monitoring import DEFAULT_AS_OF
 from paylake.plans.payments import BATCH_RUN_ID, BATCH_TIME
 from paylake.schemas import PAYMENT_TOPIC
-from paylake.session import materialize, new_run_folder, pin_utc
+from paylake.session import materialize, new_run_folder, prepare
 from paylake.sources.feeds import stream_message_log
 from paylake.sources.lake import Lake
 from paylake.sources.tables import read_table, table_path
@@ -26,7 +26,7 @@ from paylake.streaming.payments import LatePaymentStream, PaymentStream, label_c
 
 
 def fresh_lake(spark: SparkSession, label: str) -> Lake:
-    pin_utc(spark)
+    prepare(spark)
     return Lake(spark, new_run_folder(spark, label))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paylake.functions.timeparse import fixed_instant
 from paylake.operators import customers, fraud, ingest, monitor
-from paylake.session import materialize, pin_utc
+from paylake.session import materialize, prepare
 from paylake.sources.tables import read_table
 
 # Run id and batch time stamped on rows by a one-off batch ingestion.
@@ -16,7 +16,7 @@ BATCH_TIME = "2026-05-01T00:00:00Z"
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str = "payment_feed") -> DataFrame:
-    pin_utc(spark)
+    prepare(spark)
     return read_table(spark, data_dir, name)
 
 
@@ -70,7 +70,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    pin_utc(spark)
+    prepare(spark)
     return read_table(spark, data_dir, "bronze_payments")
 
 

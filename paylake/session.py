@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -21,13 +22,21 @@ DEFAULT_CONF = {
 }
 
 
+def redaction_conf(*secrets: str) -> dict:
+    """Settings that keep secret literals (the hashing salt) out of plan strings
+    and event logs, which would otherwise show them in ``sha2(concat(...))``."""
+    return {"spark.sql.redaction.string.regex": "|".join(re.escape(s) for s in secrets)}
+
+
 def build_session(master: str | None = None, app_name: str = "paylake",
                   extra_conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the lake's defaults."""
+    from paylake.functions.masking import LAKE_SALT
+
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(extra_conf or {})}.items():
+    for key, value in {**DEFAULT_CONF, **redaction_conf(LAKE_SALT), **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     pin_utc(spark)
@@ -39,6 +48,17 @@ def pin_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def prepare(spark: SparkSession) -> None:
+    """Per-query session settings: UTC, and the salt redacted from plans unless
+    the session already names its own redaction pattern."""
+    from paylake.functions.masking import LAKE_SALT
+
+    pin_utc(spark)
+    if not spark.conf.get("spark.sql.redaction.string.regex", None):
+        for key, value in redaction_conf(LAKE_SALT).items():
+            spark.conf.set(key, value)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -68,15 +88,15 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+    """Write ``df`` once to the shared folder and continue from the written copy.
 
     Used where one expensive intermediate (Silver payments, per-instant tier
-    points) feeds several branches of a plan: the branches then scan the copy
-    instead of recomputing its shuffles, and a lost executor does not force a
-    recomputation from Bronze.
+    points) feeds several branches of a plan: the branches then scan the copy,
+    with column pruning, instead of recomputing its shuffles, and a lost
+    executor does not force a recomputation from the inputs. The copy lives
+    under ``spark.checkpoint.dir``, like Spark's own checkpoints.
     """
     spark = df.sparkSession
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
-    return df.checkpoint(eager=True)
+    path = f"{shared_root(spark)}/materialized/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -168,3 +168,25 @@ def test_quarantine_never_holds_raw_pii(spark):
         assert "TH1234567890" not in (row.original_record or "")
     decoded = json.loads(q[0].original_record)
     assert decoded["sender_account"] == "****7890" and decoded["transaction_id"] is None
+
+
+def test_encoded_bars_decode_back_in_any_session_zone(spark, sf001):
+    from paylake.sources.tables import read_table
+    bars = read_table(spark, sf001, "bronze_prices")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Bangkok")
+    try:
+        encoded = ingest.encode_price_messages(bars)
+        log = encoded.select("key", "value", "topic", F.lit(0).alias("partition"),
+                             F.monotonically_increasing_id().alias("offset"),
+                             F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+        staged = ingest.stage_prices(log)
+        assert staged.where("rejection_reason is not null").count() == 0
+        back = ingest.bronze_price_rows(staged, lineage=False)
+        assert back.exceptAll(bars).count() == 0 and bars.exceptAll(back).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_salt_is_redacted_from_plans(spark, sf001):
+    plan = payments.mask_pii(spark, sf001)._jdf.queryExecution().toString()
+    assert "lake-salt-5d81c2" not in plan
