@@ -58,8 +58,8 @@ class PriceStream:
                                  jobs.QUARANTINE_TABLE)
             self.on_step("quarantine", epoch_id)
             winners = prices.reduce_feed_bars(ingest.feed_bars(staged.where(F.col("rejection_reason").isNull())))
-            winners = self.lake.stage(winners, "price-winners")
-            self._upsert(winners)
+            self._upsert(winners.persist(StorageLevel.MEMORY_AND_DISK))
+            winners.unpersist()
             self.on_step("bronze", epoch_id)
             self._guard = False
         finally:
@@ -73,10 +73,18 @@ class PriceStream:
         theirs = F.struct(*[F.col(f"_l_{c}") for c in order])
         known = ledger.select("ticker", "trade_date", *[F.col(c).alias(f"_l_{c}") for c in order])
         joined = winners.join(known, ["ticker", "trade_date"], "left")
-        fresh = joined.where(F.col("_l_ingested_at").isNull() | (mine > theirs)).select(*winners.columns)
-        fresh = self.lake.stage(fresh, "price-fresh")
-        if fresh.isEmpty():
-            return
+        # ``fresh`` is only read before the ledger is rewritten (both rewrites
+        # stage their new content first), so recomputing it after a lost cache
+        # block gives the same rows.
+        fresh = joined.where(F.col("_l_ingested_at").isNull() | (mine > theirs)).select(*winners.columns) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not fresh.isEmpty():
+                self._apply(fresh, touched)
+        finally:
+            fresh.unpersist()
+
+    def _apply(self, fresh: DataFrame, touched: DataFrame) -> None:
         jobs.upsert_bars(self.lake, fresh)
         ledger_all = self.lake.read(LEDGER, LEDGER_SCHEMA).join(F.broadcast(touched), "trade_date")
         updated = ledger_all.join(fresh.select("ticker", "trade_date"), ["ticker", "trade_date"], "left_anti") \
