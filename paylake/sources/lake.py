@@ -83,6 +83,27 @@ class Lake:
          .partitionBy(partition_col).parquet(self.location(name)))
         self.refresh(name)
 
+    def register(self, database: str, tables: dict[str, tuple[T.StructType, str | None]]) -> list[str]:
+        """Expose tables in the session catalog as external tables of ``database``,
+        so that they can be scanned by name (``spark.table("db.payments")``).
+
+        Registering again is harmless; dropping such a table keeps its files.
+        Returns the qualified names.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        names = []
+        for name, (schema, partition_col) in tables.items():
+            qualified = f"`{database}`.`{name}`"
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            partitioned = f" PARTITIONED BY (`{partition_col}`)" if partition_col else ""
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet{partitioned} "
+                           f"LOCATION '{self.location(name)}'")
+            if partition_col:
+                self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+            self.spark.catalog.refreshTable(f"{database}.{name}")
+            names.append(f"{database}.{name}")
+        return names
+
     def staging_location(self, label: str) -> str:
         return f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
 

@@ -228,3 +228,30 @@ def test_upsert_replaces_key_everywhere(spark, lake):
     jobs.upsert_bars(lake, winners)
     assert [(r.ticker, r.close) for r in jobs.read_prices(lake).collect()] == [("A", 2.0)]
     assert prices.replace_keys(jobs.read_prices(lake), winners).count() == 1
+
+
+def test_tables_scan_by_name(spark, lake):
+    from paylake.schemas import BRONZE_TABLES
+    feed = _log(spark, [_payment(i) for i in range(3)])
+    jobs.ingest_payments(lake, feed, "r", fixed_instant("2026-05-01T00:00:00Z"))
+    database = "lake_" + os.path.basename(lake.root).replace("-", "_")
+    names = lake.register(database, BRONZE_TABLES)
+    assert spark.table(f"{database}.payments").count() == 3
+    lake.register(database, BRONZE_TABLES)
+    assert spark.table(f"{database}.quarantine").count() == 0
+    assert names[0] == f"{database}.payments"
+
+
+def test_encoded_rows_replay_as_a_feed(spark, sf001):
+    from paylake.sources.feeds import as_message_log
+    from paylake.sources.tables import read_table
+    bars = read_table(spark, sf001, "bronze_prices")
+    log = as_message_log(ingest.encode_price_messages(bars), partitions=3)
+    positions = log.select("partition", "offset").distinct().count()
+    assert positions == log.count() == bars.count()
+    back = ingest.bronze_price_rows(ingest.stage_prices(log).where("rejection_reason is null"), lineage=False)
+    assert back.exceptAll(bars).count() == 0 and bars.exceptAll(back).count() == 0
+    keyed = as_message_log(ingest.encode_messages(
+        bars, "equity_prices", [F.col("ticker"), F.col("close")], key=F.col("ticker")), partitions=4)
+    per_key = keyed.groupBy("key").agg(F.countDistinct("partition").alias("n"))
+    assert per_key.where("n > 1").count() == 0
