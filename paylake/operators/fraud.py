@@ -153,3 +153,16 @@ def detector_label_agreement(signals: DataFrame) -> DataFrame:
         F.try_divide(F.col("both").cast("double"), F.col("flagged").cast("double")).alias("precision"),
         F.try_divide(F.col("both").cast("double"), F.col("labelled").cast("double")).alias("recall"),
         "pos").orderBy("pos").drop("pos")
+
+
+def sender_burst_profile(features: DataFrame) -> DataFrame:
+    """Per sender: how bursty ordinary activity is, to tune the burst thresholds.
+
+    payments, the greatest and the approximate 99th percentile of payments in a
+    trailing burst window, and the greatest number of receivers in one window.
+    """
+    return features.groupBy("sender_national_id_hash").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.max("payments_in_window").alias("max_payments_in_window"),
+        F.percentile_approx("payments_in_window", 0.99, 1000).cast("long").alias("p99_payments_in_window"),
+        F.max("receivers_in_window").alias("max_receivers_in_window"))

@@ -208,3 +208,20 @@ def quarantine_summary(rejects: DataFrame) -> DataFrame:
     return rejects.groupBy("source_topic", "rejection_reason",
                            utc_date(F.col("timestamp")).alias("arrival_date")) \
         .agg(F.count(F.lit(1)).alias("rejected"))
+
+
+# A raw national id (13 digits) or raw account ('TH' and 10 digits) inside a stored record.
+RAW_NATIONAL_ID = r"(^|[^0-9a-f])[0-9]{13}([^0-9a-f]|$)"
+RAW_ACCOUNT = r"TH[0-9]{10}"
+
+
+def quarantine_pii_audit(quarantine: DataFrame) -> DataFrame:
+    """Per topic and reason: stored rejects, and how many still hold a raw id or account.
+
+    Both counts of raw personal data should be zero when rejects are redacted.
+    """
+    record = F.coalesce(F.col("original_record"), F.lit(""))
+    return quarantine.groupBy("source_topic", "rejection_reason").agg(
+        F.count(F.lit(1)).alias("rejected"),
+        F.count_if(record.rlike(RAW_NATIONAL_ID)).alias("with_raw_national_id"),
+        F.count_if(record.rlike(RAW_ACCOUNT)).alias("with_raw_account"))

@@ -60,6 +60,11 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.quarantine_summary(rejects)
 
 
+def quarantine_pii_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejects per topic and reason, with counts still holding raw personal data."""
+    return monitor.quarantine_pii_audit(quarantine_records(spark, data_dir))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event day, how late accepted payment messages reached the topic."""
     from paylake.functions.timeparse import parse_instant
@@ -178,6 +183,11 @@ def fraud_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud.fraud_signals(_features(spark, data_dir))
 
 
+def sender_burst_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender: payments and the burstiness of its trailing 90 s windows."""
+    return fraud.sender_burst_profile(_features(spark, data_dir))
+
+
 def detector_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of each detector against the producer labels."""
     return fraud.detector_label_agreement(fraud.fraud_signals(_features(spark, data_dir)))

@@ -87,3 +87,11 @@ def test_agreement_counts(spark):
     assert list(agreement) == ["velocity_burst", "amount_spike", "dormant_spike"]
     spike = agreement["amount_spike"]
     assert (spike.flagged, spike.labelled, spike.both, spike.precision, spike.recall) == (1, 1, 1, 1.0, 1.0)
+
+
+def test_burst_profile_matches_features(spark):
+    rows = _rows()
+    silver = customers.silver_payments(spark.createDataFrame(rows, as_nullable(BRONZE_PAYMENTS)))
+    profile = {r.sender_national_id_hash: r for r in fraud.sender_burst_profile(fraud.fraud_features(silver)).collect()}
+    assert profile["burst"].max_payments_in_window == 10 and profile["burst"].max_receivers_in_window == 3
+    assert profile["steady"].payments == 96 and profile["steady"].max_payments_in_window == 1

@@ -190,3 +190,18 @@ def test_encoded_bars_decode_back_in_any_session_zone(spark, sf001):
 def test_salt_is_redacted_from_plans(spark, sf001):
     plan = payments.mask_pii(spark, sf001)._jdf.queryExecution().toString()
     assert "lake-salt-5d81c2" not in plan
+
+
+def test_quarantine_audit_counts_raw_data(spark):
+    from paylake.operators import monitor
+    # Made-up records for the test: one redacted, one holding a raw id and account.
+    rows = [('{"sender_national_id":"' + "a" * 64 + '","sender_account":"****7890"}', "missing x", "t"),
+            ('{"sender_national_id":"1234567890123","sender_account":"TH1234567890"}', "missing x", "t")]
+    audit = monitor.quarantine_pii_audit(spark.createDataFrame(
+        rows, "original_record string, rejection_reason string, source_topic string")).first()
+    assert (audit.rejected, audit.with_raw_national_id, audit.with_raw_account) == (2, 1, 1)
+
+
+def test_stored_quarantine_holds_no_raw_data(spark, odd):
+    audit = payments.quarantine_pii_audit(spark, odd).collect()
+    assert audit and all(r.with_raw_national_id == 0 and r.with_raw_account == 0 for r in audit)
