@@ -24,9 +24,25 @@ PII_FIELDS = ("sender_national_id", "sender_account", "receiver_account")
 
 # ---------------------------------------------------------------- decoding
 
+def spread(feed: DataFrame) -> DataFrame:
+    """Spread messages over every core when the source arrives in fewer splits.
+
+    Decoding is CPU-bound; a log stored as one large file, or a topic with few
+    partitions, would otherwise be parsed by a handful of tasks. Sources that
+    already have enough splits are left as they are (no shuffle).
+    """
+    if feed.isStreaming:
+        return feed
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() < cores:
+        return feed.repartition(cores)
+    return feed
+
+
+
 def decode_messages(feed: DataFrame, schema, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Envelope rows to their position, raw text and typed wire fields."""
-    staged = feed.select(*keep, raw_text(F.col("value")).alias("raw_text"))
+    staged = spread(feed).select(*keep, raw_text(F.col("value")).alias("raw_text"))
     return decode_wire(staged, "raw_text", schema, list(keep))
 
 
@@ -167,24 +183,9 @@ def feed_bars(staged: DataFrame) -> DataFrame:
                          F.col("offset").cast("long").alias("offset"))
 
 
-def spread(feed: DataFrame) -> DataFrame:
-    """Spread messages over every core when the source arrives in fewer splits.
-
-    Decoding is CPU-bound; a log stored as one large file, or a topic with few
-    partitions, would otherwise be parsed by a handful of tasks. Sources that
-    already have enough splits are left as they are (no shuffle).
-    """
-    if feed.isStreaming:
-        return feed
-    cores = feed.sparkSession.sparkContext.defaultParallelism
-    if feed.rdd.getNumPartitions() < cores:
-        return feed.repartition(cores)
-    return feed
-
-
 def stage_payments(feed: DataFrame) -> DataFrame:
     """Decode and judge payment messages, keeping envelope lineage."""
-    return with_payment_reason(decode_payments(spread(feed), keep=("topic", "partition", "offset", "timestamp")))
+    return with_payment_reason(decode_payments(feed, keep=("topic", "partition", "offset", "timestamp")))
 
 
 def stage_prices(feed: DataFrame) -> DataFrame:
@@ -275,3 +276,9 @@ def encode_price_messages(bars: DataFrame, topic: str = "equity_prices") -> Data
               utc_iso_text(F.col("ingested_at")).alias("ingested_at"), F.col("is_correction"),
               F.date_format("correction_for_date", "yyyy-MM-dd").alias("correction_for_date")]
     return encode_messages(bars, topic, fields).select("topic", "key", "value")
+
+
+def outcome_counts(staged: DataFrame) -> tuple[int, int]:
+    """(accepted, rejected) message counts of a staged batch, in one job."""
+    counts = {r[0]: r[1] for r in staged.groupBy(F.col("rejection_reason").isNull()).count().collect()}
+    return counts.get(True, 0), counts.get(False, 0)

@@ -71,14 +71,13 @@ def ingest_payments(lake: Lake, feed: DataFrame, run_id: str, batch_time: Column
     create_bronze_tables(lake)
     staged = ingest.stage_payments(feed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = {r["accepted"]: r["n"] for r in staged.groupBy(
-            F.col("rejection_reason").isNull().alias("accepted")).count().withColumnRenamed("count", "n").collect()}
-        if counts.get(False):
+        n_accepted, n_rejected = ingest.outcome_counts(staged)
+        if n_rejected:
             lake.append(ingest.quarantine_payments(staged, run_id, batch_time, redact=redact), QUARANTINE_TABLE)
-        if counts.get(True):
+        if n_accepted:
             accepted = staged.where(F.col("rejection_reason").isNull())
             lake.append(ingest.bronze_payment_rows(accepted, run_id, batch_time), PAYMENTS, "event_date")
-        return {"bronze": counts.get(True, 0), "quarantine": counts.get(False, 0)}
+        return {"bronze": n_accepted, "quarantine": n_rejected}
     finally:
         staged.unpersist()
 

@@ -136,8 +136,8 @@ class Lake:
                        .join(kept, partition_col, "left_anti").collect()]
             if emptied:
                 self.clear_partitions(name, schema, partition_col, emptied)
-        if not staged.isEmpty():
-            self.overwrite_partitions(staged, name, partition_col)
+        # An empty staged frame names no partition, so the overwrite changes nothing.
+        self.overwrite_partitions(staged, name, partition_col)
 
     def clear_partitions(self, name: str, schema: T.StructType, partition_col: str, values: list) -> None:
         """Remove every row of the given partitions and nothing else.

@@ -61,21 +61,24 @@ class PaymentStream:
         self._guard = True
 
     def handle(self, batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():
-            return
         batch_time = F.lit(self.clock()).cast("timestamp")
         staged = ingest.stage_payments(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            n_accepted, n_rejected = ingest.outcome_counts(staged)
+            if n_accepted + n_rejected == 0:
+                return
             rejected = staged.where(F.col("rejection_reason").isNotNull())
             accepted = staged.where(F.col("rejection_reason").isNull())
             if self._guard:
                 rejected = drop_stored(rejected, jobs.read_quarantine(self.lake))
                 accepted = drop_stored(accepted, jobs.read_payments(self.lake))
-            if not rejected.isEmpty():
+                n_rejected = 0 if n_rejected == 0 else rejected.count()
+                n_accepted = 0 if n_accepted == 0 else accepted.count()
+            if n_rejected:
                 self.lake.append(ingest.quarantine_payments(rejected, self.run_id, batch_time, redact=self.redact),
                                  jobs.QUARANTINE_TABLE)
             self.on_step("quarantine", epoch_id)
-            if not accepted.isEmpty():
+            if n_accepted:
                 self.lake.append(ingest.bronze_payment_rows(accepted, self.run_id, batch_time),
                                  jobs.PAYMENTS, "event_date")
             self.on_step("bronze", epoch_id)

@@ -46,20 +46,23 @@ class PriceStream:
         self._guard = True
 
     def handle(self, batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():
-            return
         staged = ingest.stage_prices(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            n_accepted, n_rejected = ingest.outcome_counts(staged)
+            if n_accepted + n_rejected == 0:
+                return
             rejected = staged.where(F.col("rejection_reason").isNotNull())
-            if self._guard:
+            if self._guard and n_rejected:
                 rejected = drop_stored(rejected, jobs.read_quarantine(self.lake))
-            if not rejected.isEmpty():
+                n_rejected = rejected.count()
+            if n_rejected:
                 self.lake.append(ingest.quarantine_prices(rejected, self.run_id, F.lit(self.clock()).cast("timestamp")),
                                  jobs.QUARANTINE_TABLE)
             self.on_step("quarantine", epoch_id)
-            winners = prices.reduce_feed_bars(ingest.feed_bars(staged.where(F.col("rejection_reason").isNull())))
-            self._upsert(winners.persist(StorageLevel.MEMORY_AND_DISK))
-            winners.unpersist()
+            if n_accepted:
+                winners = prices.reduce_feed_bars(ingest.feed_bars(staged.where(F.col("rejection_reason").isNull())))
+                self._upsert(winners.persist(StorageLevel.MEMORY_AND_DISK))
+                winners.unpersist()
             self.on_step("bronze", epoch_id)
             self._guard = False
         finally:
