@@ -40,20 +40,29 @@ def spread(feed: DataFrame) -> DataFrame:
 
 
 
-def decode_messages(feed: DataFrame, schema, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Envelope rows to their position, raw text and typed wire fields."""
-    staged = spread(feed).select(*keep, raw_text(F.col("value")).alias("raw_text"))
+def decode_messages(feed: DataFrame, schema, keep: tuple[str, ...] = ("partition", "offset"),
+                    spread_input: bool = True) -> DataFrame:
+    """Envelope rows to their position, raw text and typed wire fields.
+
+    ``spread_input`` spreads a batch read in few splits over all cores; stream
+    handlers turn it off, since a shuffle costs more than it saves on a small
+    micro-batch.
+    """
+    source = spread(feed) if spread_input else feed
+    staged = source.select(*keep, raw_text(F.col("value")).alias("raw_text"))
     return decode_wire(staged, "raw_text", schema, list(keep))
 
 
-def decode_payments(feed: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+def decode_payments(feed: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
+                    spread_input: bool = True) -> DataFrame:
     """Every payment message with its raw text and the ten typed fields."""
-    return decode_messages(feed, PAYMENT_WIRE, keep)
+    return decode_messages(feed, PAYMENT_WIRE, keep, spread_input)
 
 
-def decode_prices(feed: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+def decode_prices(feed: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
+                  spread_input: bool = True) -> DataFrame:
     """Every price message with its raw text and the ten typed fields."""
-    return decode_messages(feed, PRICE_WIRE, keep)
+    return decode_messages(feed, PRICE_WIRE, keep, spread_input)
 
 
 def is_decodable(decoded: DataFrame, fields: list[str]) -> Column:
@@ -183,14 +192,17 @@ def feed_bars(staged: DataFrame) -> DataFrame:
                          F.col("offset").cast("long").alias("offset"))
 
 
-def stage_payments(feed: DataFrame) -> DataFrame:
+LINEAGE = ("topic", "partition", "offset", "timestamp")
+
+
+def stage_payments(feed: DataFrame, spread_input: bool = True) -> DataFrame:
     """Decode and judge payment messages, keeping envelope lineage."""
-    return with_payment_reason(decode_payments(feed, keep=("topic", "partition", "offset", "timestamp")))
+    return with_payment_reason(decode_payments(feed, LINEAGE, spread_input))
 
 
-def stage_prices(feed: DataFrame) -> DataFrame:
+def stage_prices(feed: DataFrame, spread_input: bool = True) -> DataFrame:
     """Decode and judge price messages, keeping envelope lineage."""
-    return with_price_reason(decode_prices(feed, keep=("topic", "partition", "offset", "timestamp")))
+    return with_price_reason(decode_prices(feed, LINEAGE, spread_input))
 
 
 # --------------------------------------------------------------- quarantine

@@ -23,6 +23,13 @@ from pyspark.sql import types as T
 TARGET_FILE_BYTES = 134_217_728
 
 
+def clustered(df: DataFrame, partition_col: str | None = None) -> DataFrame:
+    """Rows grouped for writing: the ``rebalance`` hint lets adaptive execution
+    gather each partition value into few tasks (so each date gets a few files,
+    not one per input task) while splitting values too large for one task."""
+    return df.hint("rebalance", partition_col) if partition_col else df.hint("rebalance")
+
+
 class Lake:
     """A folder of named tables."""
 
@@ -62,7 +69,7 @@ class Lake:
         return reader.parquet(self.location(name))
 
     def append(self, df: DataFrame, name: str, partition_col: str | None = None) -> None:
-        writer = df.write.mode("append")
+        writer = clustered(df, partition_col).write.mode("append")
         if partition_col:
             writer = writer.partitionBy(partition_col)
         writer.parquet(self.location(name))
@@ -74,12 +81,12 @@ class Lake:
 
     def replace(self, df: DataFrame, name: str) -> None:
         """Replace a whole (unpartitioned) table; ``df`` must not read it."""
-        df.write.mode("overwrite").parquet(self.location(name))
+        clustered(df).write.mode("overwrite").parquet(self.location(name))
         self.refresh(name)
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_col: str) -> None:
         """Replace exactly the partitions present in ``df``; ``df`` must not read the table."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (clustered(df, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(self.location(name)))
         self.refresh(name)
 
@@ -107,14 +114,15 @@ class Lake:
     def staging_location(self, label: str) -> str:
         return f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
 
-    def stage(self, df: DataFrame, label: str, partition_col: str | None = None) -> DataFrame:
+    def stage(self, df: DataFrame, label: str, partition_col: str | None = None,
+              cluster: bool = True) -> DataFrame:
         """Write ``df`` to a fresh staging folder and return it read back.
 
         Cuts the lineage to the table being rewritten, so the result can be
         written over that table.
         """
         path = self.staging_location(label)
-        writer = df.write.mode("errorifexists")
+        writer = (clustered(df, partition_col) if cluster else df).write.mode("errorifexists")
         if partition_col:
             writer = writer.partitionBy(partition_col)
         writer.parquet(path)
@@ -199,8 +207,12 @@ class Lake:
         slot = F.pmod(F.xxhash64(*[F.col(f.name) for f in schema.fields if f.name != partition_col]),
                       F.col("target_files"))
         spread = rows.withColumn("_slot", slot).repartition(F.col(partition_col), F.col("_slot"))
-        staged = self.stage(spread.select(*[f.name for f in schema.fields]), name + "-compact", partition_col)
-        self.overwrite_partitions(staged, name, partition_col)
+        staged = self.stage(spread.select(*[f.name for f in schema.fields]), name + "-compact", partition_col,
+                            cluster=False)
+        # Each staged file is one target-sized slot; write them back one to one.
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(self.location(name)))
+        self.refresh(name)
         return plan
 
 

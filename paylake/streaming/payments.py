@@ -62,7 +62,7 @@ class PaymentStream:
 
     def handle(self, batch: DataFrame, epoch_id: int) -> None:
         batch_time = F.lit(self.clock()).cast("timestamp")
-        staged = ingest.stage_payments(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        staged = ingest.stage_payments(batch, spread_input=False).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             n_accepted, n_rejected = ingest.outcome_counts(staged)
             if n_accepted + n_rejected == 0:

@@ -46,7 +46,7 @@ class PriceStream:
         self._guard = True
 
     def handle(self, batch: DataFrame, epoch_id: int) -> None:
-        staged = ingest.stage_prices(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        staged = ingest.stage_prices(batch, spread_input=False).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             n_accepted, n_rejected = ingest.outcome_counts(staged)
             if n_accepted + n_rejected == 0:

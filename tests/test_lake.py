@@ -188,7 +188,10 @@ def test_compaction_keeps_rows_and_is_stable(spark, lake, sf001):
     from paylake.sources.tables import read_table
     jobs.create_bronze_tables(lake)
     rows = read_table(spark, sf001, "bronze_payments").select(*PAYMENT_COLUMNS)
-    lake.append(rows.repartition(16, "source_offset"), jobs.PAYMENTS, "event_date")
+    # Many small files per date, as short micro-batches leave them.
+    rows.repartition(16, "source_offset").write.mode("append").partitionBy("event_date") \
+        .parquet(lake.location(jobs.PAYMENTS))
+    lake.refresh(jobs.PAYMENTS)
     before = sorted((tuple(r) for r in jobs.read_payments(lake).collect()), key=repr)
     plan = {r.event_date: r for r in jobs.compact_payments(lake).collect()}
     assert any(r.rewrite for r in plan.values())
