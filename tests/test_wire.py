@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paylake.functions.timeparse import parse_instant, parse_iso_date
 from paylake.operators import ingest
 from paylake.plans import payments, prices
-from tests import wire_reference as W
+from tests import wire_bruteforce as W
 
 ENVELOPE = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
 
@@ -24,7 +24,7 @@ def _same(a, b):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("feed", ["payment_feed", "price_feed"])
-def test_decode_and_validate_match_reference(spark, data_root, folder, feed):
+def test_decode_and_validate_match_bruteforce(spark, data_root, folder, feed):
     d = f"{data_root}/{folder}"
     types, decode, validate, reason = (
         (W.PAYMENT_TYPES, payments.decode_payments, payments.validate_payments, W.payment_reason)
@@ -121,7 +121,7 @@ INSTANTS = ['2026-03-31T10:00:00.123456+00:00', '2026-03-31T01:00:00+07:00', '20
             '2026-03-31T23:60Z', None, '']
 
 
-def test_parse_instant_matches_reference(spark):
+def test_parse_instant_matches_bruteforce(spark):
     df = spark.createDataFrame([(v,) for v in INSTANTS], "v string").select("v", parse_instant(F.col("v")).alias("p"))
     for r in df.collect():
         got = r.p.replace(tzinfo=dt.timezone.utc) if r.p else None

@@ -1,4 +1,4 @@
-"""Plain-Python decoders used as brute-force references in the tests."""
+"""Plain-Python decoders used as brute-force checks in the tests."""
 
 from __future__ import annotations
 
