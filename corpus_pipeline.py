@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 
 from paylake.llm import bpe, mixing, quality, repeats, simhash
 from paylake.llm.queries import SOURCE_WEIGHTS, tokenizer_path
+from paylake.llm.samples import use_small_batches
 from paylake.session import materialize
 from paylake.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the factorisation machine, fitted to all labels, finds more likely poor."""
+    use_small_batches(spark)
     machine = quality.fit_quality(docs, read_table(spark, sf_dir, "labels"))
     return docs.withColumn("_score", quality.quality_score(machine)).where("_score >= 0.5").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of close SimHash fingerprints."""
+    use_small_batches(spark)
     return simhash.keep_one_of_each(docs, shingle_words=4, radius=4)
 
 
@@ -32,6 +35,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A character that loses some of its bytes goes whole. Null texts stay null.
     """
+    use_small_batches(spark)
     cut = repeats.remove_repeats(docs, length=50)
     left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     text = F.when(F.col("n_removed") > 0, left).otherwise(F.col("text"))
@@ -40,14 +44,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources wants it."""
+    use_small_batches(spark)
     return mixing.take_mix(docs, SOURCE_WEIGHTS)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and its text as decoded from them; null texts have none and decode to empty."""
+    use_small_batches(spark)
     vocabulary = bpe.load_byte_bpe(tokenizer_path())
-    tokens = docs.withColumn("ids", bpe.encode_text("text", vocabulary))
-    return tokens.withColumn("n_tokens", F.size("ids").cast("bigint")).withColumn("text", bpe.decode_tokens("ids", vocabulary))
+    tokens = docs.withColumn("_found", bpe.encode_and_decode("text", vocabulary))
+    return (tokens.withColumn("text", F.col("_found.decoded")).withColumn("ids", F.col("_found.ids"))
+            .withColumn("n_tokens", F.size("ids").cast("bigint")).drop("_found"))
 
 
 STAGES = [

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -16,13 +18,15 @@ from pyspark.sql import functions as F
 
 #: How byte-level BPE vocabularies of this kind split text into words.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: The same for texts that are all ASCII, where it is faster.
+ASCII_WORDS = re.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+""", re.ASCII)
 NEVER = np.int64(1 << 31)
-#: Stands between words while they are matched; no byte is spelled so.
-BORDER = "\u0100"
+#: Stands between words while they are matched; UTF-8 never has this byte.
+BORDER = b"\xff"
 #: Words up to so many bytes are merged together, longer ones each by a queue.
 SHORT_WORD = 48
 #: Encoded words are remembered up to this number, then forgotten.
-WORDS_REMEMBERED = 300_000
+WORDS_REMEMBERED = 400_000
 CHARACTERS_AT_ONCE = 1 << 21
 
 
@@ -75,7 +79,8 @@ class ByteBpe:
         for token in np.flatnonzero(whole).tolist():
             if (word := self.spelling[token]) and token not in self.special.values():
                 self.token_of[word] = token
-                self.matcher.add_word(word.decode("latin-1"), token)
+                if word != BORDER:
+                    self.matcher.add_word(word.decode("latin-1"), token)
         self.matcher.make_automaton()
         self.token_of_byte = np.array([self.token_of[bytes([b])] for b in range(256)])
         self.rank_order = np.argsort(self.pair_ranks)
@@ -111,25 +116,25 @@ class ByteBpe:
 
     def propose(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all words by greedy longest match, and the number of the word each belongs to."""
-        found = list(self.matcher.iter_long(BORDER.join(w.decode("latin-1") for w in words) + BORDER))
-        last, tokens = np.array(found, np.int64).reshape(-1, 2).T
+        found = self.matcher.iter_long((BORDER.join(words) + BORDER).decode("latin-1"))
+        last, tokens = np.fromiter(chain.from_iterable(found), np.int64).reshape(-1, 2).T
         ends = np.cumsum([len(w) + 1 for w in words])
         return tokens, np.searchsorted(ends, last, side="right")
 
-    def merge_together(self, words: list[bytes]) -> list[np.ndarray]:
-        """Tokens of short words by exact merging: each round makes the next merge of every word."""
+    def merge_together(self, words: list[bytes]) -> list[bytes]:
+        """Packed tokens of short words by exact merging: each round makes the next merge of every word."""
         owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
         tokens = self.token_of_byte[np.frombuffer(b"".join(words), np.uint8)]
         rank = np.append(np.where(owner[1:] == owner[:-1], self.pair_rank(tokens[:-1], tokens[1:]), NEVER), NEVER)
-        done: list[np.ndarray] = [None] * len(words)
+        done = [b""] * len(words)
         while len(tokens):
             starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
             least, at = np.divmod(np.minimum.reduceat(rank * len(tokens) + np.arange(len(tokens)), starts), len(tokens))
             ready = least >= NEVER
             if ready.any():
-                ends = np.append(starts[1:], len(tokens))
-                for a, b in zip(starts[ready].tolist(), ends[ready].tolist()):
-                    done[owner[a]] = tokens[a:b]
+                ends, packed = np.append(starts[1:], len(tokens)), tokens.astype(np.int32).tobytes()
+                for word, a, b in zip(owner[starts[ready]].tolist(), (4 * starts[ready]).tolist(), (4 * ends[ready]).tolist()):
+                    done[word] = packed[a:b]
             at = at[~ready]
             tokens[at] = self.pair_tokens[self.rank_order[least[~ready]]]
             keep = np.repeat(~ready, np.diff(np.append(starts, len(tokens))))
@@ -174,15 +179,11 @@ class ByteBpe:
         pairs, at = np.unique(tokens[inner] * len(self.rank) + tokens[inner + 1], return_inverse=True)
         wrong = np.zeros(len(words), bool)
         wrong[owner[inner[~self.compatible(*np.divmod(pairs, len(self.rank)))[at]]]] = True
-        packed, ends = tokens.astype(np.int32).tobytes(), 4 * np.cumsum(np.bincount(owner, minlength=len(words)))
-        start = 0
-        for word, end in zip(words, ends.tolist()):
-            self.known[word] = packed[start:end]
-            start = end
+        packed, ends = tokens.astype(np.int32).tobytes(), (4 * np.cumsum(np.bincount(owner, minlength=len(words)))).tolist()
+        self.known.update(zip(words, [packed[a:b] for a, b in zip([0, *ends], ends)]))
         wrong = np.flatnonzero(wrong).tolist()
         short = [i for i in wrong if len(raw[i]) <= SHORT_WORD]
-        for i, merged in zip(short, self.merge_together([raw[i] for i in short])):
-            self.known[words[i]] = merged.astype(np.int32).tobytes()
+        self.known.update(zip([words[i] for i in short], self.merge_together([raw[i] for i in short])))
         for i in wrong:
             if len(raw[i]) > SHORT_WORD:
                 self.known[words[i]] = np.array(self.merge(raw[i]), np.int32).tobytes()
@@ -192,8 +193,8 @@ class ByteBpe:
         self.prepare()
         if len(self.known) > WORDS_REMEMBERED:
             self.known.clear()
-        split = [WORDS.findall(t) for t in texts]
-        self.learn({w for words in split for w in words} - self.known.keys())
+        split = [(ASCII_WORDS if t.isascii() else WORDS).findall(t) for t in texts]
+        self.learn(set().union(*split) - self.known.keys())
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 
     def encode_with_specials(self, texts: list[str]) -> list[np.ndarray]:
@@ -206,9 +207,10 @@ class ByteBpe:
         return [np.concatenate([next(plain) if i % 2 == 0 else np.array([self.special[p]], np.int32)
                                 for i, p in enumerate(ps)]) for ps in parts]
 
-    def decode(self, tokens: Iterable[int]) -> str:
+    def decode(self, tokens: np.ndarray) -> str:
         """The text of token ids; bytes that are no UTF-8 become U+FFFD, unknown ids nothing."""
-        return b"".join(self.spelling[t] for t in tokens if 0 <= t < len(self.spelling)).decode("utf-8", "replace")
+        known = tokens[(tokens >= 0) & (tokens < len(self.spelling))].tolist()
+        return b"".join(map(self.spelling.__getitem__, known)).decode("utf-8", "replace")
 
 
 def load_byte_bpe(path: str) -> ByteBpe:
@@ -245,14 +247,7 @@ def encode_text(text: str, bpe: ByteBpe) -> Column:
     """Token ids of a text column; null and empty texts have none."""
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        out, part, size = [], [], 0
-        for value in texts:
-            part.append(value)
-            size += len(value)
-            if size >= CHARACTERS_AT_ONCE:
-                out += bpe.encode_with_specials(part)
-                part, size = [], 0
-        return pd.Series(out + bpe.encode_with_specials(part), dtype=object)
+        return pd.Series(_encode_in_parts(texts, bpe), dtype=object)
     return encode(F.coalesce(text, F.lit("")))
 
 
@@ -260,5 +255,25 @@ def decode_tokens(tokens: str, bpe: ByteBpe) -> Column:
     """The text of a column of token ids; null gives null."""
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else bpe.decode(t.tolist()) for t in ids], dtype=object)
+        return pd.Series([None if t is None else bpe.decode(t) for t in ids], dtype=object)
     return decode(F.col(tokens))
+
+
+def encode_and_decode(text: str, bpe: ByteBpe) -> Column:
+    """struct(ids, decoded): token ids of a text column and the text they give, in one pass."""
+    @F.pandas_udf("ids array<int>, decoded string")
+    def there_and_back(texts: pd.Series) -> pd.DataFrame:
+        ids = _encode_in_parts(texts, bpe)
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(bpe.decode, ids), dtype=object)})
+    return there_and_back(F.coalesce(text, F.lit("")))
+
+
+def _encode_in_parts(texts: pd.Series, bpe: ByteBpe) -> list[np.ndarray]:
+    out, part, size = [], [], 0
+    for value in texts:
+        part.append(value)
+        size += len(value)
+        if size >= CHARACTERS_AT_ONCE:
+            out += bpe.encode_with_specials(part)
+            part, size = [], 0
+    return out + bpe.encode_with_specials(part)

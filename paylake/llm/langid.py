@@ -95,7 +95,7 @@ def build_trees(languages: list[str], counts: list[np.ndarray]) -> ContextTrees:
             chances = _chances(shorter, np.tile(chances.reshape(-1, SYMBOLS), (SYMBOLS if order else 1, 1)))
         bits[:SYMBOLS ** 2, :, i] = -np.log2(chances)
         bits[SYMBOLS ** 2:, :, i] = -np.log2(_chances(longest[kept], chances[kept % SYMBOLS ** 2]))
-    return ContextTrees(languages, node, bits.reshape(-1, len(languages)))
+    return ContextTrees(languages, node, bits.reshape(len(bits) * SYMBOLS, len(languages)))
 
 
 def fit_trees(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> ContextTrees:

@@ -57,7 +57,8 @@ def add_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprin
     staged = staged.withColumn("_bins", F.transform("_minima", _bin_of))
     digits = F.transform(fill_bins(F.col("_minima"), F.col("_bins")), lambda v: F.substring(
         F.lit("0123456789abcdef"), v.bitwiseAND(F.lit((1 << KEPT_BITS) - 1)).cast("int") + 1, F.lit(1)))
-    return staged.withColumn(name, F.array_join(digits, "")).drop("_minima", "_bins")
+    # Exploding one element keeps the optimizer from copying all this into filters on the result.
+    return staged.withColumn(name, F.explode(F.array(F.array_join(digits, "")))).drop("_minima", "_bins")
 
 
 def likeness(a: str, b: str) -> Column:

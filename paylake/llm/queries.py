@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.llm import bpe, embeddings, langid, licenses, mixing, quality, repeats, simhash, warc
+from paylake.llm.samples import use_small_batches
 from paylake.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -15,6 +16,11 @@ TOKENIZER = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = [3, 1, 2]
 
 
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_table(spark, data_dir, "documents")
+
+
 def _fold(key: str, folds: int) -> Column:
     """A fixed fold of each document, for holding some out of learning."""
     return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(folds))
@@ -27,7 +33,7 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document; those of fold 1 are never learned from."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     labels = read_table(spark, data_dir, "labels").where(_fold("doc_id", 3) != 1)
     machine = quality.fit_quality(docs, labels)
     return (docs.select("doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), quality.quality_score(machine).alias("score"))
@@ -36,7 +42,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices of every document."""
-    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    return licenses.scan_licenses(documents(spark, data_dir))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +53,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document; those of fold 2 are never learned from."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     trees = langid.fit_trees(docs.where(_fold("doc_id", 4) != 2))
     return docs.select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"),
                        langid.predict_language("text", trees).alias("found")).select("doc_id", "held_out", "found.*")
@@ -55,25 +61,25 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from every document."""
-    docs = read_table(spark, data_dir, "documents").withColumn("sources", F.array("source"))
+    docs = documents(spark, data_dir).withColumn("sources", F.array("source"))
     return mixing.mix(docs, SOURCE_WEIGHTS).select(
         "doc_id", "size", F.col("pattern_size").alias("source_size"), "target", "taken")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
-    groups = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, radius=4)
+    groups = simhash.near_duplicates(documents(spark, data_dir), shingle_words=4, radius=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     vocabulary = bpe.load_byte_bpe(tokenizer_path())
-    tokens = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode_text("text", vocabulary).alias("ids"))
+    tokens = documents(spark, data_dir).select("doc_id", bpe.encode_and_decode("text", vocabulary).alias("found"))
     return tokens.select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_tokens("ids", vocabulary), 256).alias("decoded_sha256"))
+        "doc_id", F.size("found.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("found.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"))
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,5 +89,5 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages that smaller documents hold."""
-    docs = repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), length=50)
+    docs = repeats.remove_repeats(documents(spark, data_dir).select("doc_id", "text"), length=50)
     return docs.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

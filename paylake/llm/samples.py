@@ -1,11 +1,17 @@
-"""Bounded, repeatable samples for fitting models."""
+"""Bounded, repeatable samples for fitting models, and bounded batches for Python functions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HASH_RANGE = 1 << 30
+BATCH_BYTES = "8m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand documents to Python functions in batches of a few megabytes; texts may be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def sample_per_label(rows: DataFrame, label: str, key: str, limit: int) -> DataFrame:
