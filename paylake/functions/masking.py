@@ -27,5 +27,5 @@ def mask_account(account: Column) -> Column:
 
 def normalise_national_id(raw: Column) -> Column:
     """Strip white space and '-' from a typed id; null unless 13 ASCII digits remain."""
-    cleaned = F.regexp_replace(raw, r"[\s\-]", "")
+    cleaned = F.regexp_replace(raw, r"(?U)[\s\-]", "")
     return F.when(cleaned.rlike(r"^[0-9]{13}$"), cleaned)

@@ -9,7 +9,8 @@ syntax error. Two gaps are closed here with cheap column expressions:
   the bare tokens are numbers, so a non-finite double whose key is followed by
   a quote in the raw text is nulled. The test runs only for non-finite values.
 * Spark stops after the first JSON value, so ``{...} junk`` would decode. The
-  payload must start with ``{`` and end with ``}`` apart from JSON white space.
+  payload is therefore parsed as the first of two elements of an array whose
+  last one is a mark: only a payload that is one whole value leaves it second.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+MARK = "_end_of_payload"
 _JSON_SPACE = " \t\r\n"
 
 
@@ -42,10 +44,12 @@ def decode_wire(frame: DataFrame, text: str, schema: T.StructType, keep: list[st
     optimisation barrier, so Catalyst neither splits the parse into one
     ``from_json`` per field nor copies it into filters pushed down later.
     """
-    parsed = F.inline(F.array(F.struct(is_one_object(F.col(text)).alias("_whole"),
-                                       F.from_json(F.col(text), schema).alias("_json"))))
-    raw = frame.select(*keep, text, parsed)
-    whole = F.col("_whole")
+    marked = F.concat(F.lit("["), F.col(text), F.lit(f',{{"{MARK}":true}}]'))
+    elements = F.from_json(marked, T.ArrayType(T.StructType([*schema.fields, T.StructField(MARK, T.BooleanType())])),
+                           {"allowSingleQuotes": "false"})
+    parsed = F.inline(F.array(F.struct(is_one_object(F.col(text)).alias("_object"), elements.alias("_elements"))))
+    raw = frame.select(*keep, text, parsed).withColumn("_json", F.get("_elements", F.lit(0)))
+    whole = F.col("_object") & (F.size("_elements") == 2) & F.get("_elements", F.lit(1)).getField(MARK)
     out = []
     for field in schema.fields:
         value = F.col("_json").getField(field.name)

@@ -111,7 +111,7 @@ def amount_spikes(features: DataFrame, p: FraudParams = FraudParams()) -> DataFr
     prior_mean = (F.col("_prior_sum") / F.col("prior_count")).cast("double")
     return features.where(F.coalesce(spike_flag(p), F.lit(False))).select(
         "transaction_id", "sender_national_id_hash", "event_timestamp", "amount_thb", "prior_count",
-        prior_mean.alias("prior_mean"), (F.col("amount_thb") / prior_mean).alias("ratio"),
+        prior_mean.alias("prior_mean"), F.try_divide("amount_thb", prior_mean).alias("ratio"),
         F.col("is_anomaly").alias("is_labelled"))
 
 

@@ -24,45 +24,20 @@ PII_FIELDS = ("sender_national_id", "sender_account", "receiver_account")
 
 # ---------------------------------------------------------------- decoding
 
-def spread(feed: DataFrame) -> DataFrame:
-    """Spread messages over every core when the source arrives in fewer splits.
-
-    Decoding is CPU-bound; a log stored as one large file, or a topic with few
-    partitions, would otherwise be parsed by a handful of tasks. Sources that
-    already have enough splits are left as they are (no shuffle).
-    """
-    if feed.isStreaming:
-        return feed
-    cores = feed.sparkSession.sparkContext.defaultParallelism
-    if feed.rdd.getNumPartitions() < cores:
-        return feed.repartition(cores)
-    return feed
-
-
-
-def decode_messages(feed: DataFrame, schema, keep: tuple[str, ...] = ("partition", "offset"),
-                    spread_input: bool = True) -> DataFrame:
-    """Envelope rows to their position, raw text and typed wire fields.
-
-    ``spread_input`` spreads a batch read in few splits over all cores; stream
-    handlers turn it off, since a shuffle costs more than it saves on a small
-    micro-batch.
-    """
-    source = spread(feed) if spread_input else feed
-    staged = source.select(*keep, raw_text(F.col("value")).alias("raw_text"))
+def decode_messages(feed: DataFrame, schema, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Envelope rows to their position, raw text and typed wire fields."""
+    staged = feed.select(*keep, raw_text(F.col("value")).alias("raw_text"))
     return decode_wire(staged, "raw_text", schema, list(keep))
 
 
-def decode_payments(feed: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
-                    spread_input: bool = True) -> DataFrame:
+def decode_payments(feed: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Every payment message with its raw text and the ten typed fields."""
-    return decode_messages(feed, PAYMENT_WIRE, keep, spread_input)
+    return decode_messages(feed, PAYMENT_WIRE, keep)
 
 
-def decode_prices(feed: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
-                  spread_input: bool = True) -> DataFrame:
+def decode_prices(feed: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Every price message with its raw text and the ten typed fields."""
-    return decode_messages(feed, PRICE_WIRE, keep, spread_input)
+    return decode_messages(feed, PRICE_WIRE, keep)
 
 
 def is_decodable(decoded: DataFrame, fields: list[str]) -> Column:
@@ -195,14 +170,14 @@ def feed_bars(staged: DataFrame) -> DataFrame:
 LINEAGE = ("topic", "partition", "offset", "timestamp")
 
 
-def stage_payments(feed: DataFrame, spread_input: bool = True) -> DataFrame:
+def stage_payments(feed: DataFrame) -> DataFrame:
     """Decode and judge payment messages, keeping envelope lineage."""
-    return with_payment_reason(decode_payments(feed, LINEAGE, spread_input))
+    return with_payment_reason(decode_payments(feed, LINEAGE))
 
 
-def stage_prices(feed: DataFrame, spread_input: bool = True) -> DataFrame:
+def stage_prices(feed: DataFrame) -> DataFrame:
     """Decode and judge price messages, keeping envelope lineage."""
-    return with_price_reason(decode_prices(feed, LINEAGE, spread_input))
+    return with_price_reason(decode_prices(feed, LINEAGE))
 
 
 # --------------------------------------------------------------- quarantine

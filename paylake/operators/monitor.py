@@ -75,7 +75,7 @@ def score(series: DataFrame, partition: list[str], order: str = "dt", value: str
     n = F.count(x).over(w)
     dec = "decimal(38,0)"
     s = F.sum(x.cast(dec)).over(w)
-    q = F.sum((x * x).cast(dec)).over(w)
+    q = F.sum((x.cast(dec) * x.cast(dec)).cast(dec)).over(w)
     lo = F.min(x).over(w)
     hi = F.max(x).over(w)
     scored = series.select(

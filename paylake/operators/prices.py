@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylake.operators.joins import join_dimension
 from paylake.schemas import PRICE_COLUMNS, SILVER_PRICE_COLUMNS
 
 PRICE_KEY = ["ticker", "trade_date"]
@@ -55,7 +54,7 @@ def daily_returns(silver: DataFrame, dimension: DataFrame, short_bars: int = 7,
     so each window partition is bounded by the calendar, not by data volume.
     """
     dim = dimension.select("ticker", "sector", "market_cap_tier")
-    joined = join_dimension(silver.select("ticker", "trade_date", "close"), dim, "ticker")
+    joined = silver.select("ticker", "trade_date", "close").join(dim, "ticker")
     w = Window.partitionBy("ticker").orderBy("trade_date")
 
     def simple_return(n: int):

@@ -29,7 +29,9 @@ def erase_payments(rows: DataFrame, keys: DataFrame, column: str = "sender_natio
 
 def erase_quarantine(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Quarantine rows that mention no erasure key in their stored record."""
-    parsed = F.get_json_object(F.col("original_record"), "$.sender_national_id")
+    record = F.col("original_record")
+    parsed = F.coalesce(F.get_json_object(record, "$.sender_national_id"),
+                        F.get_json_object(record, "$.sender_national_id_hash"))
     tagged = rows.withColumn("_sender", parsed)
     kept = tagged.join(keys, tagged["_sender"] == keys["erase_key"], "left_anti")
     return kept.drop("_sender")

@@ -7,11 +7,13 @@ the same code runs against a production lake or a scratch folder in a test.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylake.functions.masking import LAKE_SALT
 from paylake.operators import customers, ingest, prices, privacy, quality
 from paylake.operators import monitor
 from paylake.schemas import (BRONZE_PAYMENTS, BRONZE_PRICES, BRONZE_TABLES, PAYMENT_COLUMNS, PRICE_COLUMNS,
@@ -21,6 +23,9 @@ from paylake.sources.lake import Lake
 log = logging.getLogger(__name__)
 
 PAYMENTS, PRICES, QUARANTINE_TABLE = "payments", "prices", "quarantine"
+# Streams run side by side and a folder takes one writer, so each has its own quarantine.
+PAYMENT_QUARANTINE, PRICE_QUARANTINE = "quarantine_payments", "quarantine_prices"
+QUARANTINE_TABLES = (QUARANTINE_TABLE, PAYMENT_QUARANTINE, PRICE_QUARANTINE)
 ALERTS, VOLUME_ALERTS = "alerts", "volume_alerts"
 
 
@@ -55,14 +60,16 @@ def read_prices(lake: Lake) -> DataFrame:
     return lake.read(PRICES, BRONZE_PRICES).select(*PRICE_COLUMNS)
 
 
-def read_quarantine(lake: Lake) -> DataFrame:
-    return lake.read(QUARANTINE_TABLE, QUARANTINE)
+def read_quarantine(lake: Lake, topic: str | None = None) -> DataFrame:
+    """Quarantined rows of all writers, or of one topic."""
+    rows = reduce(DataFrame.unionByName, [lake.read(t, QUARANTINE) for t in QUARANTINE_TABLES if lake.exists(t)])
+    return rows if topic is None else rows.where(F.col("source_topic") == topic)
 
 
 # -------------------------------------------------------------- ingestion
 
 def ingest_payments(lake: Lake, feed: DataFrame, run_id: str, batch_time: Column,
-                    redact: bool = True) -> dict:
+                    redact: bool = True, salt: str = LAKE_SALT) -> dict:
     """Decode, validate, quarantine, mask and append one batch of payment messages.
 
     The staged batch is persisted once so the payload is parsed a single time
@@ -73,10 +80,10 @@ def ingest_payments(lake: Lake, feed: DataFrame, run_id: str, batch_time: Column
     try:
         n_accepted, n_rejected = ingest.outcome_counts(staged)
         if n_rejected:
-            lake.append(ingest.quarantine_payments(staged, run_id, batch_time, redact=redact), QUARANTINE_TABLE)
+            lake.append(ingest.quarantine_payments(staged, run_id, batch_time, salt, redact), QUARANTINE_TABLE)
         if n_accepted:
             accepted = staged.where(F.col("rejection_reason").isNull())
-            lake.append(ingest.bronze_payment_rows(accepted, run_id, batch_time), PAYMENTS, "event_date")
+            lake.append(ingest.bronze_payment_rows(accepted, run_id, batch_time, salt), PAYMENTS, "event_date")
         return {"bronze": n_accepted, "quarantine": n_rejected}
     finally:
         staged.unpersist()
@@ -247,7 +254,7 @@ def volume_check(lake: Lake, volume: DataFrame, as_of) -> DataFrame:
 
 # ----------------------------------------------------------------- erasure
 
-def erase_subjects(lake: Lake, requests: DataFrame) -> DataFrame:
+def erase_subjects(lake: Lake, requests: DataFrame, salt: str = LAKE_SALT) -> DataFrame:
     """Remove every stored payment and quarantine row of the requesting people.
 
     Only event_date partitions holding an erased row are rewritten; quarantine
@@ -255,7 +262,7 @@ def erase_subjects(lake: Lake, requests: DataFrame) -> DataFrame:
     the erasure key set's size and the rows removed per table.
     """
     spark = lake.spark
-    keys = privacy.erasure_keys(requests).persist(StorageLevel.MEMORY_AND_DISK)
+    keys = privacy.erasure_keys(requests, salt).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         payments = read_payments(lake)
         hits = payments.join(keys, payments["sender_national_id_hash"] == keys["erase_key"], "left_semi")
@@ -265,12 +272,13 @@ def erase_subjects(lake: Lake, requests: DataFrame) -> DataFrame:
             remaining = privacy.erase_payments(payments.join(F.broadcast(touched), "event_date"), keys)
             lake.rewrite_partitions(PAYMENTS, BRONZE_PAYMENTS, "event_date", remaining, touched=touched)
         removed_quarantine = 0
-        if lake.exists(QUARANTINE_TABLE):
-            quarantine = read_quarantine(lake)
+        for table in filter(lake.exists, QUARANTINE_TABLES):
+            quarantine = lake.read(table, QUARANTINE)
             kept = privacy.erase_quarantine(quarantine, keys)
-            removed_quarantine = quarantine.count() - kept.count()
-            if removed_quarantine:
-                lake.replace(lake.stage(kept, "quarantine-erase"), QUARANTINE_TABLE)
+            removed = quarantine.count() - kept.count()
+            if removed:
+                lake.replace_staged(kept, table)
+            removed_quarantine += removed
         return spark.createDataFrame([("payments", removed_payments), ("quarantine", removed_quarantine)],
                                      "table_name string, rows_removed bigint")
     finally:
@@ -281,7 +289,3 @@ def compact_payments(lake: Lake, target_bytes: int | None = None) -> DataFrame:
     """Compact the payment table's small files per event_date partition."""
     kwargs = {"target_bytes": target_bytes} if target_bytes else {}
     return lake.compact(PAYMENTS, BRONZE_PAYMENTS, "event_date", **kwargs)
-
-
-def session_lake(spark: SparkSession, root: str) -> Lake:
-    return Lake(spark, root)

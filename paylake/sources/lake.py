@@ -11,7 +11,6 @@ assumed; concurrent readers may see a partition mid-swap.
 
 from __future__ import annotations
 
-import math
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -115,19 +114,30 @@ class Lake:
         return f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
 
     def stage(self, df: DataFrame, label: str, partition_col: str | None = None,
-              cluster: bool = True) -> DataFrame:
+              cluster: bool = True, path: str | None = None) -> DataFrame:
         """Write ``df`` to a fresh staging folder and return it read back.
 
         Cuts the lineage to the table being rewritten, so the result can be
         written over that table.
         """
-        path = self.staging_location(label)
+        path = path or self.staging_location(label)
         writer = (clustered(df, partition_col) if cluster else df).write.mode("errorifexists")
         if partition_col:
             writer = writer.partitionBy(partition_col)
         writer.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def discard(self, staged_path: str) -> None:
+        """Delete a staged copy that the caller has just made and swapped in."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(staged_path)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def replace_staged(self, df: DataFrame, name: str) -> None:
+        """Replace a whole table by rows that may be read from it."""
+        path = self.staging_location(name)
+        self.replace(self.stage(df, name, path=path), name)
+        self.discard(path)
+
     def rewrite_partitions(self, name: str, schema: T.StructType, partition_col: str,
                            new_content: DataFrame, touched: DataFrame | None = None) -> None:
         """Replace the touched partitions of a table by ``new_content``.
@@ -137,7 +147,8 @@ class Lake:
         touched partition left without rows is cleared, other partitions are
         never rewritten.
         """
-        staged = self.stage(new_content.select(*[f.name for f in schema.fields]), name, partition_col)
+        path = self.staging_location(name)
+        staged = self.stage(new_content.select(*[f.name for f in schema.fields]), name, partition_col, path=path)
         if touched is not None:
             kept = staged.select(partition_col).distinct()
             emptied = [r[0] for r in touched.select(partition_col).distinct()
@@ -146,6 +157,7 @@ class Lake:
                 self.clear_partitions(name, schema, partition_col, emptied)
         # An empty staged frame names no partition, so the overwrite changes nothing.
         self.overwrite_partitions(staged, name, partition_col)
+        self.discard(path)
 
     def clear_partitions(self, name: str, schema: T.StructType, partition_col: str, values: list) -> None:
         """Remove every row of the given partitions and nothing else.
@@ -187,15 +199,16 @@ class Lake:
         """Rewrite partitions whose files average below the target into about
         ``ceil(bytes / target)`` files each; rows and partitions are unchanged.
 
-        Returns the per-partition plan (files before and after). Partitions
-        already at their ideal file count are left alone, so compacting again
-        rewrites nothing.
+        Returns the per-partition plan (files before and after). Only partitions
+        with at least twice the files they need are rewritten: packed anew, rows
+        shrink a little and Spark may split a file on reading, and neither should
+        make the next run rewrite them.
         """
         stats = self.file_stats(name, schema, partition_col)
         ideal = F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).cast("int")
         plan = stats.select(partition_col, "files", "bytes", "rows", ideal.alias("target_files"))
         plan = plan.withColumn("rewrite", (F.col("bytes") / F.col("files") < target_bytes)
-                               & (F.col("files") > F.col("target_files")))
+                               & (F.col("files") >= 2 * F.col("target_files")))
         # One row per partition: collected before the rewrite changes the files it describes.
         plan = self.spark.createDataFrame(plan.collect(), plan.schema)
         chosen = plan.where("rewrite").select(partition_col, "target_files")
@@ -207,14 +220,11 @@ class Lake:
         slot = F.pmod(F.xxhash64(*[F.col(f.name) for f in schema.fields if f.name != partition_col]),
                       F.col("target_files"))
         spread = rows.withColumn("_slot", slot).repartition(F.col(partition_col), F.col("_slot"))
-        staged = self.stage(spread.select(*[f.name for f in schema.fields]), name + "-compact", partition_col,
-                            cluster=False)
+        path = self.staging_location(name + "-compact")
+        staged = self.stage(spread.select(*[f.name for f in schema.fields]), name, partition_col, cluster=False, path=path)
         # Each staged file is one target-sized slot; write them back one to one.
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(self.location(name)))
         self.refresh(name)
+        self.discard(path)
         return plan
-
-
-def files_needed(total_bytes: int, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    return max(1, math.ceil(total_bytes / target_bytes))

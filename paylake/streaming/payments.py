@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paylake.functions.masking import LAKE_SALT
 from paylake.functions.timeparse import parse_instant
 from paylake.operators import ingest
 from paylake.plans import jobs
+from paylake.schemas import PAYMENT_TOPIC
 from paylake.sources.lake import Lake
 
 
@@ -52,17 +54,19 @@ class PaymentStream:
     """
 
     def __init__(self, lake: Lake, run_id: str | None = None, clock: Callable[[], dt.datetime] = utc_now,
-                 redact: bool = True, on_step: Callable[[str, int], None] | None = None):
+                 redact: bool = True, on_step: Callable[[str, int], None] | None = None,
+                 salt: str = LAKE_SALT):
         self.lake = lake
         self.run_id = run_id or str(uuid.uuid4())
         self.clock = clock
         self.redact = redact
+        self.salt = salt
         self.on_step = on_step or (lambda step, epoch: None)
         self._guard = True
 
     def handle(self, batch: DataFrame, epoch_id: int) -> None:
         batch_time = F.lit(self.clock()).cast("timestamp")
-        staged = ingest.stage_payments(batch, spread_input=False).persist(StorageLevel.MEMORY_AND_DISK)
+        staged = ingest.stage_payments(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             n_accepted, n_rejected = ingest.outcome_counts(staged)
             if n_accepted + n_rejected == 0:
@@ -70,16 +74,16 @@ class PaymentStream:
             rejected = staged.where(F.col("rejection_reason").isNotNull())
             accepted = staged.where(F.col("rejection_reason").isNull())
             if self._guard:
-                rejected = drop_stored(rejected, jobs.read_quarantine(self.lake))
+                rejected = drop_stored(rejected, jobs.read_quarantine(self.lake, PAYMENT_TOPIC))
                 accepted = drop_stored(accepted, jobs.read_payments(self.lake))
                 n_rejected = 0 if n_rejected == 0 else rejected.count()
                 n_accepted = 0 if n_accepted == 0 else accepted.count()
             if n_rejected:
-                self.lake.append(ingest.quarantine_payments(rejected, self.run_id, batch_time, redact=self.redact),
-                                 jobs.QUARANTINE_TABLE)
+                self.lake.append(ingest.quarantine_payments(rejected, self.run_id, batch_time, self.salt, self.redact),
+                                 jobs.PAYMENT_QUARANTINE)
             self.on_step("quarantine", epoch_id)
             if n_accepted:
-                self.lake.append(ingest.bronze_payment_rows(accepted, self.run_id, batch_time),
+                self.lake.append(ingest.bronze_payment_rows(accepted, self.run_id, batch_time, self.salt),
                                  jobs.PAYMENTS, "event_date")
             self.on_step("bronze", epoch_id)
             self._guard = False
@@ -116,15 +120,15 @@ class LatePaymentStream(PaymentStream):
     def _quarantine(self, batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        rows = drop_stored(batch, jobs.read_quarantine(self.lake))
+        rows = drop_stored(batch, jobs.read_quarantine(self.lake, PAYMENT_TOPIC))
         self.lake.append(ingest.quarantine_payments(rows, self.run_id, F.lit(self.clock()).cast("timestamp"),
-                                                    redact=self.redact), jobs.QUARANTINE_TABLE)
+                                                    self.salt, self.redact), jobs.PAYMENT_QUARANTINE)
 
     def _bronze(self, batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
         rows = drop_stored(batch, jobs.read_payments(self.lake))
-        self.lake.append(ingest.bronze_payment_rows(rows, self.run_id, F.lit(self.clock()).cast("timestamp")),
+        self.lake.append(ingest.bronze_payment_rows(rows, self.run_id, F.lit(self.clock()).cast("timestamp"), self.salt),
                          jobs.PAYMENTS, "event_date")
 
     def start_both(self, source: DataFrame, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paylake.operators import ingest, prices
 from paylake.plans import jobs
+from paylake.schemas import PRICE_TOPIC
 from paylake.sources.lake import Lake
 from paylake.streaming.payments import drop_stored, utc_now
 
@@ -46,18 +47,18 @@ class PriceStream:
         self._guard = True
 
     def handle(self, batch: DataFrame, epoch_id: int) -> None:
-        staged = ingest.stage_prices(batch, spread_input=False).persist(StorageLevel.MEMORY_AND_DISK)
+        staged = ingest.stage_prices(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             n_accepted, n_rejected = ingest.outcome_counts(staged)
             if n_accepted + n_rejected == 0:
                 return
             rejected = staged.where(F.col("rejection_reason").isNotNull())
             if self._guard and n_rejected:
-                rejected = drop_stored(rejected, jobs.read_quarantine(self.lake))
+                rejected = drop_stored(rejected, jobs.read_quarantine(self.lake, PRICE_TOPIC))
                 n_rejected = rejected.count()
             if n_rejected:
                 self.lake.append(ingest.quarantine_prices(rejected, self.run_id, F.lit(self.clock()).cast("timestamp")),
-                                 jobs.QUARANTINE_TABLE)
+                                 jobs.PRICE_QUARANTINE)
             self.on_step("quarantine", epoch_id)
             if n_accepted:
                 winners = prices.reduce_feed_bars(ingest.feed_bars(staged.where(F.col("rejection_reason").isNull())))
