@@ -112,7 +112,7 @@ def quarantine_records(lake: Lake, records: DataFrame, reason: str, topic: str,
 def write_normal_bars_by_date(lake: Lake, bars: DataFrame) -> None:
     """Replace every trade_date partition present in ``bars`` with exactly those bars.
 
-    This is the replace-the-day behaviour of the original price writer: a day
+    Days are replaced whole: a day
     split over two batches keeps only the second batch's tickers.
     """
     create_bronze_tables(lake)
