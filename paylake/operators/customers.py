@@ -37,10 +37,14 @@ def latest_copy(bronze: DataFrame, key: str = "transaction_id",
     return winners.select(key, *[F.col(f"_w.{c}").alias(c) for c in list(order) + rest]).select(bronze.columns)
 
 
-def silver_payments(bronze: DataFrame) -> DataFrame:
-    """Latest copy of each payment id, kept only when that copy is masked."""
-    latest = latest_copy(bronze)
-    return latest.where(F.col("is_pii_masked")).select(*SILVER_PAYMENT_COLUMNS)
+def silver_payments(bronze: DataFrame, columns: list[str] = SILVER_PAYMENT_COLUMNS) -> DataFrame:
+    """Latest copy of each payment id, kept only when that copy is masked.
+
+    Name the ``columns`` a job needs: only these are read and shuffled.
+    """
+    needed = {"transaction_id", *LATEST_COPY_ORDER, "is_pii_masked", *columns}
+    latest = latest_copy(bronze.select(*[c for c in bronze.columns if c in needed]))
+    return latest.where(F.col("is_pii_masked")).select(*columns)
 
 
 def cents(amount: Column) -> Column:
@@ -101,7 +105,7 @@ def fact_transactions(silver: DataFrame, profile: DataFrame) -> DataFrame:
         & (silver["event_timestamp"] >= dim["valid_from"])
         & (silver["event_timestamp"] <= utc_midnight(dim["valid_to"])),
         "inner")
-    return joined.select(*[silver[c] for c in SILVER_PAYMENT_COLUMNS], dim["risk_tier"])
+    return joined.select(*[silver[c] for c in silver.columns], dim["risk_tier"])
 
 
 # ------------------------------------------------------------ tier history
@@ -172,7 +176,7 @@ def fact_transactions_history(silver: DataFrame, history: DataFrame) -> DataFram
         & (silver["event_timestamp"] >= dim["valid_from"])
         & (silver["event_timestamp"] < dim["valid_to"]),
         "inner")
-    return joined.select(*[silver[c] for c in SILVER_PAYMENT_COLUMNS], dim["risk_tier"])
+    return joined.select(*[silver[c] for c in silver.columns], dim["risk_tier"])
 
 
 def risk_tier_counts(profile: DataFrame, facts: DataFrame) -> DataFrame:

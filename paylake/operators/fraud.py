@@ -6,10 +6,11 @@
 * dormant spike: a burst of payments by a sender that was almost silent in
   the day before.
 
-All trailing windows are evaluated per (sender, time bucket) with the previous
-bucket's tail copied in as context (see ``timeline.with_halo``), and the mean
-over all earlier payments adds per-bucket totals of earlier buckets, so no task
-ever holds a whole sender's history.
+No sliding frame is evaluated per payment. Each instant at which a sender paid
+asks how many payments came before it and before the starts of its windows;
+running totals over (sender, time bucket) answer all of these at once, so the
+work grows with the number of payments however busy a sender is, and no task
+holds a whole sender's history.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.operators.customers import cents
-from paylake.operators.timeline import MICROS_PER_SECOND, with_halo
+from paylake.operators.timeline import MICROS_PER_SECOND, bucket_of, with_halo
 
 DETECTORS = ("velocity_burst", "amount_spike", "dormant_spike")
 
@@ -35,54 +36,80 @@ class FraudParams:
     dormant_lookback_seconds: int = 24 * 3600
     dormant_min_payments: int = 15
     dormant_max_prior: int = 2
-    bucket_seconds: int = 2 * 24 * 3600
+    bucket_seconds: int = 3600
+
+
+#: What the detectors read of a Silver payment.
+FRAUD_COLUMNS = ["transaction_id", "sender_national_id_hash", "event_timestamp", "amount_thb",
+                 "receiver_account_masked", "is_anomaly", "anomaly_type"]
+SENDER = "sender_national_id_hash"
+
+
+def _totals_before(silver: DataFrame, p: FraudParams) -> DataFrame:
+    """Payments and amounts of a sender before each of its instants and before its windows' starts."""
+    instants = silver.groupBy(SENDER, "event_timestamp").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(cents(F.col("amount_thb"))).alias("cents"),
+        F.sum("amount_thb").alias("amount"))
+    back = {"now": 0, "burst": p.burst_seconds, "spike": p.dormant_spike_seconds,
+            "quiet": p.dormant_spike_seconds + p.dormant_lookback_seconds}
+    questions = F.array(*(F.struct(F.lit(name).alias("asks"), F.timestamp_micros(
+        F.unix_micros("event_timestamp") - seconds * MICROS_PER_SECOND).alias("at")) for name, seconds in back.items()))
+    # Only the question about the instant itself carries its payments into the totals.
+    asked = instants.select("*", F.inline(questions))
+    asked = asked.select(SENDER, "event_timestamp", "asks", "at", bucket_of(F.col("at"), p.bucket_seconds).alias("_bucket"),
+                         *(F.when(F.col("asks") == "now", F.col(c)).alias(c) for c in ("n", "cents", "amount")))
+
+    per_bucket = asked.groupBy(SENDER, "_bucket").agg(*(F.sum(c).alias(c) for c in ("n", "cents", "amount")))
+    earlier = Window.partitionBy(SENDER).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(F.col(SENDER).alias("_sender"), F.col("_bucket").alias("_of"),
+                                *(F.sum(c).over(earlier).alias(f"_{c}") for c in ("n", "cents", "amount")))
+    placed = asked.join(offsets, F.col(SENDER).eqNullSafe(F.col("_sender")) & (F.col("_bucket") == F.col("_of")))
+
+    before = (Window.partitionBy(SENDER, "_bucket").orderBy(F.unix_micros("at"))
+              .rangeBetween(Window.unboundedPreceding, -1))
+    totals = placed.select(SENDER, "event_timestamp", "asks", F.col("n").alias("own"), *(
+        (F.coalesce(f"_{c}", F.lit(0)) + F.coalesce(F.sum(c).over(before), F.lit(0))).alias(c)
+        for c in ("n", "cents", "amount")))
+
+    def answer(name: str, column: str = "n"):
+        return F.max(F.when(F.col("asks") == name, F.col(column)))
+
+    upto = answer("now") + F.max("own")
+    return totals.groupBy(SENDER, "event_timestamp").agg(
+        (upto - answer("burst")).alias("payments_in_window"), (upto - answer("spike")).alias("payments_60s"),
+        (answer("spike") - answer("quiet")).alias("payments_prior_24h"), answer("now").alias("prior_count"),
+        answer("now", "cents").alias("_prior_sum"), answer("now", "amount").alias("_prior_amount"))
+
+
+def _receivers_in_window(silver: DataFrame, p: FraudParams) -> DataFrame:
+    """Distinct receivers of a sender in the burst window that ends at each of its instants.
+
+    A payment makes its receiver count from its own instant until the window has
+    passed or the receiver is paid again, so every receiver counts at most once
+    at any time and a running sum of comings and goings is the distinct count.
+    """
+    paid = silver.select(SENDER, "event_timestamp", F.col("receiver_account_masked").alias("receiver")).distinct()
+    paid = with_halo(paid, "event_timestamp", p.burst_seconds, max(p.bucket_seconds, p.burst_seconds))
+    at = F.unix_micros("event_timestamp")
+    again = F.lead(at).over(Window.partitionBy(SENDER, "_bucket", "receiver").orderBy("event_timestamp"))
+    paid = paid.withColumn("gone", F.least(at + p.burst_seconds * MICROS_PER_SECOND + 1, again))
+    counts = F.when(F.col("receiver").isNotNull(), 1).otherwise(0)
+    changes = paid.select(SENDER, "_bucket", "event_timestamp", "_home", F.inline(F.array(
+        F.struct(at.alias("at"), counts.alias("change"), F.lit(True).alias("comes")),
+        F.struct(F.col("gone").alias("at"), (-counts).alias("change"), F.lit(False).alias("comes")))))
+    upto = Window.partitionBy(SENDER, "_bucket").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    return (changes.withColumn("receivers", F.sum("change").over(upto)).where("comes AND _home")
+            .groupBy(SENDER, "event_timestamp").agg(F.max("receivers").alias("receivers_in_window")))
 
 
 def fraud_features(silver: DataFrame, p: FraudParams = FraudParams()) -> DataFrame:
     """Per Silver payment: the window counts and prior totals the detectors use."""
-    s = MICROS_PER_SECOND
-    reach = max(p.burst_seconds, p.dormant_spike_seconds + p.dormant_lookback_seconds)
-    bucket_seconds = max(p.bucket_seconds, reach)
-    base = silver.select(
-        "transaction_id", "sender_national_id_hash", "event_timestamp", "amount_thb",
-        "receiver_account_masked", "is_anomaly", "anomaly_type",
-        F.unix_micros("event_timestamp").alias("_us"), cents(F.col("amount_thb")).alias("_cents"))
-    rows = with_halo(base, "event_timestamp", reach, bucket_seconds)
-
-    # Totals of each sender's earlier buckets, for the mean over earlier payments.
-    per_bucket = rows.where("_home").groupBy("sender_national_id_hash", "_bucket").agg(
-        F.count(F.lit(1)).alias("_bn"), F.sum("_cents").alias("_bs"))
-    earlier = Window.partitionBy("sender_national_id_hash").orderBy("_bucket") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        "sender_national_id_hash", "_bucket",
-        F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_on"),
-        F.coalesce(F.sum("_bs").over(earlier), F.lit(0)).alias("_os"))
-    rows = rows.join(offsets, ["sender_national_id_hash", "_bucket"], "left")
-
-    w = Window.partitionBy("sender_national_id_hash", "_bucket").orderBy("_us")
-    burst = w.rangeBetween(-p.burst_seconds * s, 0)
-    spike = w.rangeBetween(-p.dormant_spike_seconds * s, 0)
-    quiet = w.rangeBetween(-(p.dormant_spike_seconds + p.dormant_lookback_seconds) * s,
-                           -p.dormant_spike_seconds * s - 1)
-    before = w.rangeBetween(Window.unboundedPreceding, -1)
-    home = F.col("_home")
-    featured = rows.select(
-        "*",
-        F.count(F.lit(1)).over(burst).alias("payments_in_window"),
-        F.size(F.collect_set("receiver_account_masked").over(burst)).cast("long").alias("receivers_in_window"),
-        F.count(F.lit(1)).over(spike).alias("payments_60s"),
-        F.count(F.lit(1)).over(quiet).alias("payments_prior_24h"),
-        F.count(F.when(home, F.lit(1))).over(before).alias("_in_n"),
-        F.sum(F.when(home, F.col("_cents"))).over(before).alias("_in_s"))
-    featured = featured.where(home)
-    prior_n = F.coalesce(F.col("_on"), F.lit(0)) + F.col("_in_n")
-    prior_s = F.coalesce(F.col("_os"), F.lit(0)) + F.coalesce(F.col("_in_s"), F.lit(0))
-    return featured.select(
-        "transaction_id", "sender_national_id_hash", "event_timestamp", "amount_thb",
-        "is_anomaly", "anomaly_type", "payments_in_window", "receivers_in_window",
-        "payments_60s", "payments_prior_24h", "_cents",
-        prior_n.cast("long").alias("prior_count"), prior_s.alias("_prior_sum"))
+    features = silver.select(*FRAUD_COLUMNS, cents(F.col("amount_thb")).alias("_cents"))
+    for found in (_totals_before(silver, p), _receivers_in_window(silver, p)):
+        found = found.withColumnsRenamed({SENDER: "_sender", "event_timestamp": "_at"})
+        features = features.join(found, F.col(SENDER).eqNullSafe(F.col("_sender"))
+                                 & (F.col("event_timestamp") == F.col("_at"))).drop("_sender", "_at")
+    return features.drop("receiver_account_masked")
 
 
 def velocity_flag(p: FraudParams = FraudParams()):
@@ -108,7 +135,7 @@ def velocity_bursts(features: DataFrame, p: FraudParams = FraudParams()) -> Data
 
 
 def amount_spikes(features: DataFrame, p: FraudParams = FraudParams()) -> DataFrame:
-    prior_mean = (F.col("_prior_sum") / F.col("prior_count")).cast("double")
+    prior_mean = F.col("_prior_amount") / F.col("prior_count")
     return features.where(F.coalesce(spike_flag(p), F.lit(False))).select(
         "transaction_id", "sender_national_id_hash", "event_timestamp", "amount_thb", "prior_count",
         prior_mean.alias("prior_mean"), F.try_divide("amount_thb", prior_mean).alias("ratio"),

@@ -16,7 +16,7 @@ from paylake.functions.timeparse import fixed_instant
 from paylake.operators import customers, monitor
 from paylake.plans import jobs
 from paylake.plans.monitoring import DEFAULT_AS_OF
-from paylake.plans.payments import BATCH_RUN_ID, BATCH_TIME
+from paylake.plans.payments import BATCH_RUN_ID, BATCH_TIME, CUSTOMER_COLUMNS
 from paylake.schemas import PAYMENT_TOPIC
 from paylake.session import materialize, new_run_folder, prepare
 from paylake.sources.feeds import stream_message_log
@@ -85,7 +85,7 @@ def refresh_gated(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_check(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The daily volume monitor: the alert row it appends, if any."""
     lake = fresh_lake(spark, "volume-check")
-    silver = materialize(customers.silver_payments(read_table(spark, data_dir, "bronze_payments")))
+    silver = materialize(customers.silver_payments(read_table(spark, data_dir, "bronze_payments"), CUSTOMER_COLUMNS))
     volume = monitor.daily_volume(customers.fact_transactions(silver, customers.customer_risk_profile(silver)))
     return jobs.volume_check(lake, volume, as_of)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylake.functions.timeparse import fixed_instant
 from paylake.operators import customers, monitor
-from paylake.plans.payments import _bronze, _shared_silver
+from paylake.plans.payments import CUSTOMER_COLUMNS, _bronze, _shared_silver
 
 # Default check day of the daily volume monitor and instant of the freshness check.
 DEFAULT_AS_OF = "2026-02-14"
@@ -14,7 +14,7 @@ DEFAULT_FRESHNESS_AS_OF = "2026-03-01T06:00:00Z"
 
 
 def _volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = _shared_silver(spark, data_dir)
+    silver = _shared_silver(spark, data_dir, CUSTOMER_COLUMNS)
     facts = customers.fact_transactions(silver, customers.customer_risk_profile(silver))
     return monitor.daily_volume(facts)
 
@@ -46,7 +46,7 @@ def volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_anomaly_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekday check per payment channel."""
-    silver = _shared_silver(spark, data_dir)
+    silver = _shared_silver(spark, data_dir, [*CUSTOMER_COLUMNS, "channel"])
     facts = customers.fact_transactions(silver, customers.customer_risk_profile(silver))
     return monitor.volume_anomaly_segments(facts, "channel")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paylake.functions.timeparse import fixed_instant
 from paylake.operators import customers, fraud, ingest, monitor
+from paylake.schemas import SILVER_PAYMENT_COLUMNS
 from paylake.session import materialize, prepare
 from paylake.sources.tables import read_table
 
@@ -67,10 +68,9 @@ def quarantine_pii_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event day, how late accepted payment messages reached the topic."""
-    from paylake.functions.timeparse import parse_instant
     staged = ingest.stage_payments(_feed(spark, data_dir))
     accepted = staged.where(F.col("rejection_reason").isNull()) \
-        .select("timestamp", parse_instant(F.col("event_timestamp")).alias("event_ts"))
+        .select("timestamp", "event_ts")
     return monitor.late_arrival_report(accepted)
 
 
@@ -79,13 +79,17 @@ def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bronze_payments")
 
 
-def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.silver_payments(_bronze(spark, data_dir))
+#: What customer statistics and risk tiers read of a Silver payment.
+CUSTOMER_COLUMNS = ["sender_national_id_hash", "event_timestamp", "amount_thb"]
 
 
-def _shared_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def _silver(spark: SparkSession, data_dir: str, columns: list[str] = SILVER_PAYMENT_COLUMNS) -> DataFrame:
+    return customers.silver_payments(_bronze(spark, data_dir), columns)
+
+
+def _shared_silver(spark: SparkSession, data_dir: str, columns: list[str] = SILVER_PAYMENT_COLUMNS) -> DataFrame:
     """Silver payments written once for plans that read them several times."""
-    return materialize(_silver(spark, data_dir))
+    return materialize(_silver(spark, data_dir, columns))
 
 
 def silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,12 +99,12 @@ def silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average amount, count, first and last payment per sender."""
-    return customers.customer_stats(_silver(spark, data_dir))
+    return customers.customer_stats(_silver(spark, data_dir, CUSTOMER_COLUMNS))
 
 
 def customer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One risk tier per sender, valid from the first payment on."""
-    return customers.customer_risk_profile(_silver(spark, data_dir))
+    return customers.customer_risk_profile(_silver(spark, data_dir, CUSTOMER_COLUMNS))
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +115,7 @@ def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's tier history: one interval per run of equal tiers."""
-    return customers.customer_risk_history(_shared_silver(spark, data_dir))
+    return customers.customer_risk_history(_shared_silver(spark, data_dir, CUSTOMER_COLUMNS))
 
 
 def fact_transactions_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,12 +126,12 @@ def fact_transactions_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a sender's tier, with the tiers before and after."""
-    return customers.risk_tier_transitions(customers.customer_risk_history(_shared_silver(spark, data_dir)))
+    return customers.risk_tier_transitions(customers.customer_risk_history(_shared_silver(spark, data_dir, CUSTOMER_COLUMNS)))
 
 
 def risk_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Senders and payments per risk tier."""
-    silver = _shared_silver(spark, data_dir)
+    silver = _shared_silver(spark, data_dir, CUSTOMER_COLUMNS)
     profile = customers.customer_risk_profile(silver)
     return customers.risk_tier_counts(profile, customers.fact_transactions(silver, profile))
 
@@ -156,11 +160,12 @@ def event_date_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments, labelled anomalies and each label per day."""
-    return monitor.anomaly_label_summary(_silver(spark, data_dir))
+    return monitor.anomaly_label_summary(
+        _silver(spark, data_dir, ["event_timestamp", "is_anomaly", "anomaly_type"]))
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fraud.fraud_features(_shared_silver(spark, data_dir))
+    return fraud.fraud_features(_shared_silver(spark, data_dir, fraud.FRAUD_COLUMNS))
 
 
 def fraud_velocity_burst(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,7 +161,9 @@ feat AS (
         AND r.event_timestamp < s.event_timestamp) AS prior_count,
     (SELECT sum(TRY_CAST(r.amount_thb AS DECIMAL(20,2))) FROM silver r
       WHERE r.sender_national_id_hash = s.sender_national_id_hash
-        AND r.event_timestamp < s.event_timestamp) AS prior_sum
+        AND r.event_timestamp < s.event_timestamp) AS prior_sum,
+    (SELECT avg(r.amount_thb) FROM silver r WHERE r.sender_national_id_hash = s.sender_national_id_hash
+        AND r.event_timestamp < s.event_timestamp) AS prior_mean
   FROM silver s
 ),
 flags AS (
@@ -179,8 +181,7 @@ FROM flags WHERE velocity_burst"""
 
 FRAUD_AMOUNT_SPIKE = "WITH " + _FEATURES + """
 SELECT transaction_id, sender_national_id_hash, event_timestamp, amount_thb, prior_count,
-       (prior_sum / prior_count)::DOUBLE AS prior_mean,
-       amount_thb / (prior_sum / prior_count)::DOUBLE AS ratio, is_anomaly AS is_labelled
+       prior_mean, amount_thb / prior_mean AS ratio, is_anomaly AS is_labelled
 FROM flags WHERE amount_spike"""
 
 FRAUD_DORMANT_SPIKE = "WITH " + _FEATURES + """

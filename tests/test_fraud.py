@@ -95,3 +95,25 @@ def test_burst_profile_matches_features(spark):
     profile = {r.sender_national_id_hash: r for r in fraud.sender_burst_profile(fraud.fraud_features(silver)).collect()}
     assert profile["burst"].max_payments_in_window == 10 and profile["burst"].max_receivers_in_window == 3
     assert profile["steady"].payments == 96 and profile["steady"].max_payments_in_window == 1
+
+
+def test_amounts_below_a_cent_give_a_mean(spark):
+    rows = [r for r in _rows() if r[1] == "spiky"][:3]
+    rows = [r[:4] + (amount,) + r[5:] for r, amount in zip(rows, [0.004, 0.002, 500.0])]
+    silver = customers.silver_payments(spark.createDataFrame(rows, as_nullable(BRONZE_PAYMENTS)))
+    spikes = {r.amount_thb: r for r in fraud.amount_spikes(fraud.fraud_features(silver)).collect()}
+    assert abs(spikes[500.0].prior_mean - 0.003) < 1e-12 and spikes[500.0].prior_count == 2
+
+
+def test_window_counts_match_brute_force_for_a_busy_sender(spark):
+    """One sender pays at every second or twice, to few receivers, some unknown."""
+    start = EDGE - dt.timedelta(seconds=200)
+    rows = [(f"t{i}", "busy", "****0000", None if i % 7 == 0 else f"****{i * i % 23}", 10.0, "retail", "web",
+             start + dt.timedelta(seconds=i * 2 // 3), False, None, EDGE, "run", True, EDGE.date(), 0, i)
+            for i in range(600)]
+    silver = customers.silver_payments(spark.createDataFrame(rows, as_nullable(BRONZE_PAYMENTS)))
+    got = {r.transaction_id: (r.payments_in_window, r.receivers_in_window)
+           for r in fraud.fraud_features(silver).collect()}
+    for r in rows:
+        window = [x[3] for x in rows if r[7] - dt.timedelta(seconds=90) <= x[7] <= r[7]]
+        assert got[r[0]] == (len(window), len({x for x in window if x is not None}))

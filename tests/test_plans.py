@@ -45,3 +45,10 @@ def test_silver_uses_partial_aggregation(spark, sf001):
 def test_payload_parsed_once(spark, sf001):
     plan = _plan(payments.bronze_transactions(spark, sf001))
     assert plan.count("from_json") == 1
+
+
+def test_customer_statistics_read_no_accounts(spark, sf001):
+    plan = _plan(payments.customer_stats(spark, sf001))
+    read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+    assert "amount_thb" in read_schema and "account" not in read_schema
+
