@@ -26,8 +26,8 @@ BORDER = b"\xff"
 #: Words up to so many bytes are merged together, longer ones each by a queue.
 SHORT_WORD = 48
 #: Encoded words are remembered up to this number, then forgotten.
-WORDS_REMEMBERED = 250_000
-CHARACTERS_AT_ONCE = 1 << 20
+WORDS_REMEMBERED = 50_000
+CHARACTERS_AT_ONCE = 1 << 17
 
 
 def byte_of_character() -> dict[str, int]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HASH_RANGE = 1 << 30
-BATCH_BYTES = "8m"
+BATCH_BYTES = "2m"
 
 
 def use_small_batches(spark: SparkSession) -> None:
