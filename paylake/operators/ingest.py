@@ -85,6 +85,11 @@ def price_rules() -> list[tuple[str, Column]]:
     return rules
 
 
+def required_fields(rules: list[tuple[str, Column]]) -> list[str]:
+    """The fields that a message must have, by its feed's rules."""
+    return [reason.removeprefix("missing ") for reason, _ in rules if reason.startswith("missing ")]
+
+
 def _judged(decoded: DataFrame, derived: list[Column]) -> DataFrame:
     """Add derived columns through a one-row generator, so that each is computed
     once per message even when a filter on it is pushed below later projections."""

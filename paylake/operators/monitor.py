@@ -64,10 +64,10 @@ def round_half_even_tenths(x: Column) -> Column:
 
 
 def score(series: DataFrame, partition: list[str], order: str = "dt", value: str = "row_count",
-          baseline: int = BASELINE_DAYS) -> DataFrame:
+          baseline: int = BASELINE_DAYS, whole_numbers: bool = True) -> DataFrame:
     """Score each row against the up to ``baseline`` previous rows of its partition.
 
-    The flag is decided on integers: with n baseline points of sum S and sum of
+    The flag of whole numbers is decided exactly: with n baseline points of sum S and sum of
     squares Q, |x - mean| > 2 sd  <=>  (n x - S)^2 (n - 1) > 4 n (n Q - S^2).
     """
     w = Window.partitionBy(*partition).orderBy(order).rowsBetween(-baseline, -1)
@@ -90,6 +90,8 @@ def score(series: DataFrame, partition: list[str], order: str = "dt", value: str
               .otherwise(F.lit("ok")))
     dev = bn * x.cast(dec) - F.col("_s")
     anomalous = (dev * dev * (bn - 1)) > (F.lit(SIGMAS * SIGMAS).cast(dec) * bn * (bn * F.col("_q") - F.col("_s") * F.col("_s")))
+    if not whole_numbers:
+        anomalous = F.abs(x - F.col("baseline_mean")) > SIGMAS * F.col("baseline_std")
     return scored.select(
         *series.columns, "baseline_n", "baseline_mean", "baseline_std",
         F.when(status == "ok", (x - F.col("baseline_mean")) / F.col("baseline_std")).alias("z"),

@@ -208,3 +208,11 @@ SELECT detector, count(*) FILTER (WHERE flag) AS flagged,
        (count(*) FILTER (WHERE flag AND anomaly_type = detector))::DOUBLE
          / nullif(count(*) FILTER (WHERE anomaly_type = detector), 0) AS recall
 FROM long_form GROUP BY detector, pos ORDER BY pos"""
+
+BUSINESS_DAY_SUMMARY = "WITH " + _SILVER + """
+SELECT CAST(event_timestamp AT TIME ZONE 'Asia/Bangkok' AS DATE) AS business_date, channel,
+       CASE WHEN merchant_category IN ('retail', 'food', 'transport', 'utility', 'healthcare', 'education')
+            THEN merchant_category ELSE 'other' END AS category,
+       count(*) AS payments, count(DISTINCT sender_national_id_hash) AS payers, sum(amount_thb) AS total_thb,
+       sum(amount_thb) / nullif(sum(sum(amount_thb)) OVER (PARTITION BY business_date), 0) AS day_share
+FROM silver GROUP BY 1, 2, 3"""
