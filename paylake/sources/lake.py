@@ -184,15 +184,11 @@ class Lake:
 
     # ---------------------------------------------------------- compaction
 
-    def file_stats(self, name: str, schema: T.StructType, partition_col: str) -> DataFrame:
-        """Per partition: data files, bytes and rows (from file metadata)."""
-        df = self.read(name, schema)
-        files = df.select(partition_col, F.col("_metadata.file_path").alias("file"),
-                          F.col("_metadata.file_size").alias("size"))
-        per_file = files.groupBy(partition_col, "file").agg(F.first("size").alias("size"),
-                                                          F.count(F.lit(1)).alias("rows"))
-        return per_file.groupBy(partition_col).agg(
-            F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"), F.sum("rows").alias("rows"))
+    def file_stats(self, name: str, partition_col: str) -> DataFrame:
+        """Per partition: data files and their bytes, from the listing of the folder alone."""
+        files = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                 .load(self.location(name)).select(partition_col, "length"))
+        return files.groupBy(partition_col).agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
 
     def compact(self, name: str, schema: T.StructType, partition_col: str,
                 target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -204,9 +200,12 @@ class Lake:
         shrink a little and Spark may split a file on reading, and neither should
         make the next run rewrite them.
         """
-        stats = self.file_stats(name, schema, partition_col)
+        if self.read(name, schema).isEmpty():
+            return self.spark.createDataFrame([], f"{partition_col} {schema[partition_col].dataType.simpleString()}, "
+                                                  "files bigint, bytes bigint, target_files int, rewrite boolean")
+        stats = self.file_stats(name, partition_col)
         ideal = F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).cast("int")
-        plan = stats.select(partition_col, "files", "bytes", "rows", ideal.alias("target_files"))
+        plan = stats.select(partition_col, "files", "bytes", ideal.alias("target_files"))
         plan = plan.withColumn("rewrite", (F.col("bytes") / F.col("files") < target_bytes)
                                & (F.col("files") >= 2 * F.col("target_files")))
         # One row per partition: collected before the rewrite changes the files it describes.

@@ -197,11 +197,26 @@ def test_compaction_keeps_rows_and_is_stable(spark, lake, sf001):
     assert any(r.rewrite for r in plan.values())
     after = sorted((tuple(r) for r in jobs.read_payments(lake).collect()), key=repr)
     assert after == before
-    stats = {r.event_date: r.files for r in lake.file_stats(jobs.PAYMENTS, BRONZE_PAYMENTS, "event_date").collect()}
+    stats = {r.event_date: r.files for r in lake.file_stats(jobs.PAYMENTS, "event_date").collect()}
     assert all(n == 1 for n in stats.values())
     assert not any(r.rewrite for r in jobs.compact_payments(lake).collect())
 
 
+def test_compaction_settles_with_several_files_per_date(spark, lake, sf001):
+    from paylake.sources.tables import read_table
+    jobs.create_bronze_tables(lake)
+    assert lake.compact(jobs.PAYMENTS, BRONZE_PAYMENTS, "event_date").count() == 0
+    rows = read_table(spark, sf001, "bronze_payments").select(*PAYMENT_COLUMNS).where("event_date is not null")
+    dates = [r[0] for r in rows.groupBy("event_date").count().orderBy(F.desc("count")).limit(2).collect()]
+    rows.where(F.col("event_date").isin(dates)).repartition(24).write.mode("append").partitionBy("event_date") \
+        .parquet(lake.location(jobs.PAYMENTS))
+    lake.refresh(jobs.PAYMENTS)
+    target = lake.file_stats(jobs.PAYMENTS, "event_date").agg(F.max("bytes")).first()[0] // 4
+    plan = lake.compact(jobs.PAYMENTS, BRONZE_PAYMENTS, "event_date", target).collect()
+    assert all(r.rewrite for r in plan) and max(r.target_files for r in plan) > 1
+    assert not any(r.rewrite for r in lake.compact(jobs.PAYMENTS, BRONZE_PAYMENTS, "event_date", target).collect())
+
+
 def test_quality_gate_and_refresh(spark, lake, sf001):
     from paylake.sources.tables import read_table
     bronze = read_table(spark, sf001, "bronze_payments")
