@@ -29,6 +29,17 @@ def daily_volume(facts: DataFrame, ts: str = "event_timestamp") -> DataFrame:
     return facts.groupBy(utc_date(F.col(ts)).alias("dt")).agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def with_empty_days(volume: DataFrame) -> DataFrame:
+    """``daily_volume`` with a count of zero for each day without rows between its first and last.
+
+    A day on which nothing arrived is then judged like any other, so an outage
+    raises an alert. No rows give no days.
+    """
+    span = volume.agg(F.min("dt").alias("first"), F.max("dt").alias("last")).where("first is not null")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("dt"))
+    return days.join(volume, "dt", "left").select("dt", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
+
+
 def _as_date(value) -> Column:
     if isinstance(value, Column):
         return value.cast("date")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paylake.functions.timeparse import fixed_instant
 from paylake.operators import customers, monitor
 from paylake.plans.payments import CUSTOMER_COLUMNS, _bronze, _shared_silver
+from paylake.session import materialize
 
 # Default check day of the daily volume monitor and instant of the freshness check.
 DEFAULT_AS_OF = "2026-02-14"
@@ -44,6 +45,11 @@ def volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.volume_alerts(_volume(spark, data_dir))
 
 
+def volume_outage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert records as in ``volume_alerts``, where days without any payment count as zero."""
+    return monitor.volume_alerts(monitor.with_empty_days(materialize(_volume(spark, data_dir))))
+
+
 def volume_anomaly_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekday check per payment channel."""
     silver = _shared_silver(spark, data_dir, [*CUSTOMER_COLUMNS, "channel"])

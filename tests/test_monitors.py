@@ -53,6 +53,23 @@ def test_alert_record(spark):
     assert alert.last_7 == [15, 12, 10, 8]
 
 
+def test_outage_day_raises_an_alert(spark):
+    days = [(dt.date(2026, 1, 5) + dt.timedelta(days=i), 100 + i % 3) for i in range(60) if i != 49]
+    volume = spark.createDataFrame(days, "dt date, row_count bigint")
+    assert monitor.volume_alerts(volume).where("current_value = 0").count() == 0
+    filled = monitor.with_empty_days(volume)
+    assert filled.count() == 60
+    outages = monitor.volume_alerts(filled).where("current_value = 0").collect()
+    assert [r.alert_date for r in outages] == [dt.date(2026, 2, 23)]
+    assert monitor.with_empty_days(volume.where("false")).count() == 0
+
+
+def test_volume_check_of_billions_of_rows_a_day(spark):
+    vals = [4_000_000_000 + i for i in (0, 6, 2, 4)]
+    assert monitor.volume_anomaly_series(_series(spark, vals)).where("is_anomalous").count() == 0
+    assert monitor.volume_anomaly_series(_series(spark, [*vals, 5_000_000_000])).where("is_anomalous").count() == 1
+
+
 def test_freshness_boundaries(spark):
     base = dt.datetime(2026, 3, 1, 5, 50, tzinfo=dt.timezone.utc)
     as_of = fixed_instant("2026-03-01T06:00:00Z")
