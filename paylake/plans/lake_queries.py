@@ -22,7 +22,7 @@ from paylake.session import materialize, new_run_folder, prepare
 from paylake.sources.feeds import stream_message_log
 from paylake.sources.lake import Lake
 from paylake.sources.tables import read_table, table_path
-from paylake.streaming.payments import LatePaymentStream, PaymentStream, label_counts_stream
+from paylake.streaming.payments import PaymentStream, label_counts_stream
 
 
 def fresh_lake(spark: SparkSession, label: str) -> Lake:
@@ -103,16 +103,6 @@ def stream_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_payments(lake)
 
 
-def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payment stream in late-data mode: Bronze rows kept by the watermark."""
-    lake = fresh_lake(spark, "stream-late")
-    source = stream_message_log(spark, feed_glob(data_dir, "payment_feed"))
-    for query in LatePaymentStream(lake).start_both(source, lake.location("_checkpoints/late"), _available_now()):
-        query.awaitTermination()
-    jobs.create_bronze_tables(lake)
-    return jobs.read_payments(lake)
-
-
 def stream_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final running totals of accepted payments and labelled anomalies per label."""
     lake = fresh_lake(spark, "label-counts")
@@ -120,5 +110,3 @@ def stream_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     label_counts_stream(lake, source, lake.location("_checkpoints/labels"), trigger=_available_now()) \
         .awaitTermination()
     return lake.read("label_counts")
-
-

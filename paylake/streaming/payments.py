@@ -26,6 +26,8 @@ from paylake.plans import jobs
 from paylake.schemas import PAYMENT_TOPIC
 from paylake.sources.lake import Lake
 
+SEVERAL_STATEFUL_OPERATORS = "spark.sql.streaming.statefulOperator.allowMultiple"
+
 
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
@@ -111,6 +113,10 @@ class LatePaymentStream(PaymentStream):
     otherwise collapse into one id); accepted rows pass a 10-minute event-time
     watermark and ``dropDuplicatesWithinWatermark`` on ``transaction_id``,
     whose state Spark bounds by that watermark. Two queries share the source.
+
+    With one stateful operator in the query, a payment is judged by the watermark
+    of its own micro-batch; Spark's default for several such operators is the
+    watermark of the micro-batch before, which lets later payments through.
     """
 
     def __init__(self, lake: Lake, delay: str = "10 minutes", **kwargs):
@@ -143,8 +149,14 @@ class LatePaymentStream(PaymentStream):
                     .withWatermark("_event_ts", self.delay)
                     .dropDuplicatesWithinWatermark(["transaction_id"])
                     .drop("_event_ts"))
-        bronze = (accepted.writeStream.foreachBatch(self._bronze)
-                  .option("checkpointLocation", checkpoint + "/bronze").trigger(**trig).start())
+        conf = self.lake.spark.conf
+        before = conf.get(SEVERAL_STATEFUL_OPERATORS)
+        conf.set(SEVERAL_STATEFUL_OPERATORS, "false")  # a query keeps the settings it was started with
+        try:
+            bronze = (accepted.writeStream.foreachBatch(self._bronze)
+                      .option("checkpointLocation", checkpoint + "/bronze").trigger(**trig).start())
+        finally:
+            conf.set(SEVERAL_STATEFUL_OPERATORS, before)
         return [rejects, bronze]
 
 
