@@ -7,8 +7,6 @@ written rows read back, so a reader can check the job's effect.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
