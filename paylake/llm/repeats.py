@@ -21,6 +21,7 @@ LAST_ID = (1 << 63) - 1
 ANCHOR = 16
 SHARD_BYTES = 2_000_000
 ROWS_AT_ONCE = 200_000
+SPANS = "doc bigint, tag bigint, start bigint, end bigint"
 #: A place is a position and a tag of the text, in case several documents have one id.
 TAG_BITS = 16
 
@@ -134,21 +135,41 @@ def _shared_parts(keyed: DataFrame, places: DataFrame, length: int) -> DataFrame
         F.when(F.col("before") >= half, F.xxhash64(F.lit("left"), F.substring("piece", F.col("before") - half + 1, F.lit(half + ANCHOR)))),
         F.when(F.octet_length("piece") - F.col("before") >= ANCHOR + half,
                F.xxhash64(F.lit("right"), F.substring("piece", F.col("before") + 1, F.lit(ANCHOR + half)))))
-    sided = pieces.select("doc", "tag", "start", "piece", F.explode(F.array_compact(sides)).alias("side"))
+    sided = pieces.select("doc", "tag", "start", "piece", "before", F.explode(F.array_compact(sides)).alias("side"))
     by_side = Window.partitionBy("side")
+    size = F.octet_length("piece")
     shared = (sided.withColumn("first", F.min("doc").over(by_side)).withColumn("last", F.max("doc").over(by_side))
-              .where("first < last").drop("first", "last"))
+              .withColumn("parts", F.ceil(F.sum(size).over(by_side) / SHARD_BYTES)).where("first < last").drop("first", "last")
+              .withColumn("part", F.pmod(F.monotonically_increasing_id(), F.col("parts"))))
     shared = materialize(shared)
-    size = shared.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
-    shards = max(1, math.ceil(size / SHARD_BYTES))
+    total, parts = shared.agg(F.sum(size), F.max("parts")).first()
+    shards = max(1, math.ceil((total or 0) / SHARD_BYTES))
 
     def compare(shard: pd.DataFrame) -> pd.DataFrame:
-        return _repeats_in_shard(shard, length)
-    return (shared.withColumn("shard", F.pmod("side", F.lit(shards))).groupBy("shard")
-            .applyInPandas(compare, "doc bigint, tag bigint, start bigint, end bigint"))
+        return _repeats_in_shard(shard, length)[0]
+    found = (shared.where("parts = 1").withColumn("shard", F.pmod("side", F.lit(shards))).groupBy("shard")
+             .applyInPandas(compare, SPANS))
+    return found.union(_across_parts(shared.where("parts > 1"), length)) if (parts or 0) > 1 else found
 
 
-def _repeats_in_shard(shard: pd.DataFrame, length: int) -> pd.DataFrame:
+def _across_parts(pieces: DataFrame, length: int) -> DataFrame:
+    """The same for sides with too many pieces for one suffix array.
+
+    Each part of a side finds its own repeats. What is the first of its kind
+    there goes on with its string, and repeats if another part has it in a
+    smaller document; a string so has few rows, however many documents hold it.
+    """
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        repeats, firsts = _repeats_in_shard(part, length, firsts=True)
+        return pd.concat([repeats.assign(string=None), firsts])
+    found = materialize(pieces.groupBy("side", "part").applyInPandas(compare, f"{SPANS}, string binary"))
+    firsts = found.where("string is not null").withColumn("first", F.min("doc").over(Window.partitionBy("string")))
+    return found.where("string is null").drop("string").union(firsts.where("doc > first").drop("string", "first"))
+
+
+def _repeats_in_shard(shard: pd.DataFrame, length: int, firsts: bool = False) -> tuple[pd.DataFrame, pd.DataFrame | None]:
+    """Spans of strings that a smaller document in the shard has too, and on demand
+    the strings around the pieces' anchors in the smallest document that has them."""
     sizes = shard["piece"].map(len).to_numpy()
     text = np.frombuffer(b"".join(shard["piece"]), np.uint8)
     row = np.repeat(np.arange(len(shard)), sizes)
@@ -164,9 +185,17 @@ def _repeats_in_shard(shard: pd.DataFrame, length: int) -> pd.DataFrame:
     later &= whole
     begins = np.flatnonzero(later & ~np.append(False, later[:-1] & (row[1:] == row[:-1])))
     ends = np.flatnonzero(later & ~np.append(later[1:] & (row[1:] == row[:-1]), False))
-    start, rows = shard["start"].to_numpy(), row[begins]
-    return pd.DataFrame({"doc": doc[rows], "tag": shard["tag"].to_numpy()[rows], "start": start[rows] + offset[begins],
-                         "end": start[rows] + offset[ends] + length})
+
+    def spans(begins: np.ndarray, ends: np.ndarray) -> pd.DataFrame:
+        start, rows = shard["start"].to_numpy(), row[begins]
+        return pd.DataFrame({"doc": doc[rows], "tag": shard["tag"].to_numpy()[rows], "start": start[rows] + offset[begins],
+                             "end": start[rows] + offset[ends] + length})
+    if not firsts:
+        return spans(begins, ends), None
+    before = shard["before"].to_numpy()[row]
+    at = np.flatnonzero(whole & ~later & (offset <= before) & (before + ANCHOR <= offset + length))
+    joined = text.tobytes()
+    return spans(begins, ends), spans(at, at).assign(string=[joined[i:i + length] for i in at.tolist()])
 
 
 def cut(text: bytes, spans: list[tuple[int, int]] | None) -> tuple[bytes, int]:

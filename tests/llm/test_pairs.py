@@ -1,6 +1,7 @@
 """Near-duplicates, repeats and components against brute force."""
 
 import random
+import uuid
 
 import numpy as np
 import xxhash
@@ -100,6 +101,26 @@ def test_repeats_against_brute_force(spark, monkeypatch):
     assert found == removed({i: t.encode() for i, t in docs.items()}, 50)
 
 
+def test_common_passage_is_compared_in_bounded_parts(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 2000)
+    whole_shard = repeats._repeats_in_shard
+
+    def bounded(shard, *args, **kwargs):
+        (tmp_path / uuid.uuid4().hex).write_text(str(shard["piece"].map(len).sum()))
+        return whole_shard(shard, *args, **kwargs)
+    monkeypatch.setattr(repeats, "_repeats_in_shard", bounded)
+    rng = random.Random(2)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(150))
+    # Made-up neighbours; some agree for a few bytes beyond the passage, in documents far apart.
+    ends = ["".join(rng.choice("xyz") for _ in range(30)) for _ in range(40)]
+    docs = {i: f"{rng.random()}{rng.choice(ends)}{passage}{rng.choice(ends)}{rng.random()}" for i in range(400)}
+    rows = spark.createDataFrame(list(docs.items()), "doc_id bigint, text string").repartition(4)
+    found = {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(rows).collect()}
+    assert found == removed({i: t.encode() for i, t in docs.items()}, 50)
+    sizes = [int(f.read_text()) for f in tmp_path.iterdir()]
+    assert len(sizes) > 10 and max(sizes) < 5 * 2000
+
+
 def test_repeats_of_odd_documents(spark, odd_docs):
     rows = repeats.remove_repeats(odd_docs)
     assert rows.count() == odd_docs.count()
