@@ -22,8 +22,6 @@ ANCHOR = 16
 SHARD_BYTES = 2_000_000
 ROWS_AT_ONCE = 200_000
 SPANS = "doc bigint, tag bigint, start bigint, end bigint"
-#: A place is a position and a tag of the text, in case several documents have one id.
-TAG_BITS = 16
 
 
 def _mix(*numbers: np.ndarray) -> np.ndarray:
@@ -62,8 +60,8 @@ def find_anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return at, hashes[at], _mix(*around, cut)
 
 
-def repeated_spans(docs: DataFrame, length: int = 50, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """(_id, _tag, spans) of the bytes to remove from documents: those in any string of
+def repeated_spans(keyed: DataFrame, length: int = 50) -> DataFrame:
+    """(_id, _tag, spans) of the bytes to remove from documents with _id, _tag and _text: those in any string of
     ``length`` bytes that also starts in a document with a smaller id.
 
     Anchors that only one document has need no further look. Where an anchor's
@@ -72,14 +70,13 @@ def repeated_spans(docs: DataFrame, length: int = 50, text: str = "text", key: s
     find what these have in common.
     """
     reach = length - ANCHOR
-    keyed = _keyed(docs, text, key)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held, rows = [], 0
             for doc, tag, value in zip(*(batch.column(i) for i in range(3))):
                 at, hashes, around = find_anchors(value.as_py(), length)
-                held.append((hashes.view(np.int64), around.view(np.int64), np.full(len(at), doc.as_py()), at << TAG_BITS | tag.as_py()))
+                held.append((hashes.view(np.int64), around.view(np.int64), np.full(len(at), doc.as_py()), np.full(len(at), tag.as_py()), at))
                 rows += len(at)
                 if rows > ROWS_AT_ONCE:
                     yield _batch(held)
@@ -89,9 +86,9 @@ def repeated_spans(docs: DataFrame, length: int = 50, text: str = "text", key: s
 
     def _batch(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*held)],
-                                          ["anchor", "around", "doc", "place"])
+                                          ["anchor", "around", "doc", "tag", "at"])
     found = keyed.select("_id", "_tag", F.col("_text").cast("binary").alias("_text")).mapInArrow(
-        anchors, "anchor bigint, around bigint, doc bigint, place bigint")
+        anchors, "anchor bigint, around bigint, doc bigint, tag bigint, at bigint")
     by_anchor = Window.partitionBy("anchor")
     judged = (found.repartition("anchor")
               .withColumn("first_alike", F.min("doc").over(Window.partitionBy("anchor", "around")))
@@ -99,19 +96,20 @@ def repeated_spans(docs: DataFrame, length: int = 50, text: str = "text", key: s
               .withColumn("kinds", F.min("around").over(by_anchor) != F.max("around").over(by_anchor)))
     repeats = F.col("doc") > F.col("first_alike")
     judged = materialize(judged.where((F.col("first") < F.col("last")) & (repeats | F.col("kinds"))).select(
-        "anchor", "doc", (F.shiftright("place", TAG_BITS)).alias("at"),
-        F.col("place").bitwiseAND(F.lit((1 << TAG_BITS) - 1)).alias("tag"), repeats.alias("repeats")))
+        "anchor", "doc", "tag", "at", repeats.alias("repeats")))
 
     whole = judged.where("repeats").select("doc", "tag", (F.col("at") - reach).alias("start"), (F.col("at") + length).alias("end"))
     parts = _shared_parts(keyed, judged.where("not repeats"), length)
-    spans = whole.union(parts).groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = whole.union(parts).groupBy("doc", "tag").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return spans.select(F.col("doc").alias("_id"), F.col("tag").alias("_tag"), "spans")
 
 
 def _keyed(docs: DataFrame, text: str, key: str) -> DataFrame:
-    content = F.coalesce(text, F.lit(""))
-    return docs.select("*", F.coalesce(F.col(key).cast("bigint"), F.lit(LAST_ID)).alias("_id"), content.alias("_text"),
-                       F.crc32(content.cast("binary")).bitwiseAND(F.lit((1 << TAG_BITS) - 1)).alias("_tag"))
+    """Adds ``_id``, ``_text`` and ``_tag``, which tells texts apart where several documents have one id."""
+    content, own_id = F.coalesce(text, F.lit("")), F.coalesce(F.col(key).cast("bigint"), F.lit(LAST_ID))
+    unique = docs.groupBy(own_id.alias("_id")).count().where("count > 1").isEmpty()
+    tag = F.lit(0).cast("bigint") if unique else F.xxhash64(content)
+    return docs.select("*", own_id.alias("_id"), content.alias("_text"), tag.alias("_tag"))
 
 
 def _shared_parts(keyed: DataFrame, places: DataFrame, length: int) -> DataFrame:
@@ -123,7 +121,7 @@ def _shared_parts(keyed: DataFrame, places: DataFrame, length: int) -> DataFrame
     """
     reach = length - ANCHOR
     half = (reach + 1) // 2
-    grouped = places.groupBy("doc", "tag").agg(F.collect_list("at").alias("places"))
+    grouped = places.groupBy("doc", "tag").agg(F.collect_set("at").alias("places"))
     joined = keyed.select("_id", "_tag", F.col("_text").cast("binary").alias("_text")).join(
         grouped, (F.col("_id") == F.col("doc")) & (F.col("_tag") == F.col("tag")))
     at = F.col("at").cast("int")
@@ -223,7 +221,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
         found = [cut(t, None if s is None else [(x["start"], x["end"]) for x in s]) for t, s in zip(texts, spans)]
         return pd.DataFrame(found, columns=["kept", "n_spans"])
     keyed = _keyed(docs, text, key)
-    joined = keyed.join(repeated_spans(docs, length, text, key), ["_id", "_tag"], "left")
+    joined = keyed.join(repeated_spans(keyed, length), ["_id", "_tag"], "left")
     result = joined.withColumn("_cut", apply(F.col("_text").cast("binary"), "spans"))
     n_bytes = F.octet_length("_text").cast("bigint")
     return result.select(*(F.col(c) for c in docs.columns), F.col("_cut.kept").alias("kept"), n_bytes.alias("n_bytes"),

@@ -2,6 +2,7 @@
 
 import random
 import uuid
+import zlib
 
 import numpy as np
 import xxhash
@@ -121,6 +122,21 @@ def test_common_passage_is_compared_in_bounded_parts(spark, monkeypatch, tmp_pat
     assert len(sizes) > 10 and max(sizes) < 5 * 2000
 
 
+def test_texts_without_an_id_keep_their_own_cuts(spark):
+    # Made-up texts, chosen so that the low 16 bits of their checksums are equal.
+    rng, seen = random.Random(6), {}
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(80))
+    while True:
+        clean, copied = f"{rng.random()} " * 8, passage + str(rng.random())
+        seen[zlib.crc32(clean.encode()) & 0xFFFF] = clean
+        if twin := seen.get(zlib.crc32(copied.encode()) & 0xFFFF):
+            break
+    for doc_id in (None, 7):
+        rows = spark.createDataFrame([(1, passage), (doc_id, twin), (doc_id, copied), (doc_id, copied)], "doc_id bigint, text string")
+        found = sorted((r.text, bytes(r.kept).decode()) for r in repeats.remove_repeats(rows).collect())
+        assert found == sorted([(passage, passage), (twin, twin)] + 2 * [(copied, copied[80:])])
+
+
 def test_repeats_of_odd_documents(spark, odd_docs):
     rows = repeats.remove_repeats(odd_docs)
     assert rows.count() == odd_docs.count()
