@@ -15,7 +15,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: A line carries a notice if it holds this share of the notice's distinct words.
+#: A line, or a few words in a row, carries a notice if it holds this share of the notice's distinct words.
 CONTAINMENT = 0.9
 #: Usual notices of public licences, each as it stands on one line.
 NOTICES = [
@@ -62,12 +62,16 @@ def scan_licenses(docs: DataFrame, text: str = "text", key: str = "doc_id", phra
     case of A-Z. ``n_base`` counts the places where a phrase's words stand in a
     row; ``first_word`` and ``last_word`` are the least and greatest start, from
     0, and null without one. ``labels`` adds those of the notices that some line
-    holds to at least ``containment``. ``score`` is the greatest containment
-    found, 1 for a phrase and 0 for none. Null and empty texts have no words.
+    holds to at least ``containment``, or some window of as many words in a row
+    as the longest notice has, as notices are often wrapped. ``score`` is the
+    greatest containment found, 1 for a phrase and 0 for none. Null and empty
+    texts have no words.
 
     The list of notices is small, so what a line has in common with it is all
-    that the join needs; only that is kept of each line.
+    that the join needs; only that is kept of each line. Windows are taken from
+    blocks of twice their width that hold a word no notice can do without.
     """
+    width = max(len(_words(notice)) for _, notice in notices)
     templates = [(label, sorted(set(_words(notice)))) for label, notice in notices]
     needed = [math.ceil(containment * len(words) - 1e-9) for _, words in templates]
     vocabulary = F.array(*map(F.lit, sorted({w for _, words in templates for w in words})))
@@ -79,9 +83,17 @@ def scan_licenses(docs: DataFrame, text: str = "text", key: str = "doc_id", phra
     n_words = F.when(F.col("padded") == "  ", 0).otherwise(
         F.length("padded") - F.length(F.replace("padded", F.lit(" "), F.lit(""))) - 1)
     scanned = scanned.withColumn("n_words", n_words.cast("bigint"))
-    scanned = materialize(scanned.select(F.monotonically_increasing_id().alias("row"), key, "lines", "n_words",
+    # Each match is ``width`` words long and looks ahead over as many more.
+    blocks = F.regexp_extract_all("padded", F.lit(f"(?=((?: [^ ]++){{1,{2 * width}}}))(?: [^ ]++){{1,{width}}}"), F.lit(1))
+    telling = F.array(*map(F.lit, _telling_words(templates, needed)))
+    blocks = F.filter(F.transform(blocks, lambda block: F.split(F.ltrim(block), " ")), lambda words: F.arrays_overlap(words, telling))
+    scanned = materialize(scanned.select(F.monotonically_increasing_id().alias("row"), key, "lines", blocks.alias("blocks"), "n_words",
                                          *phrase_places(F.col("padded"), F.col("n_words"), phrases)))
-    lines = scanned.select("row", F.posexplode("lines").alias("line", "words"))
+    windows = (scanned.select("row", F.explode("blocks").alias("block"))
+               .select("row", "block", F.explode(F.sequence(F.lit(1), F.least(F.lit(width), F.size("block")))).alias("start"))
+               .select("row", F.array_intersect(F.slice("block", F.col("start"), F.lit(width)), vocabulary).alias("words"))
+               .where(F.size("words") >= min(needed)))
+    lines = scanned.select("row", F.explode("lines").alias("words")).union(windows)
     found = _containing_lines(lines, templates, needed).groupBy("row").agg(
         F.collect_set("label").alias("found"), F.max("contained").alias("contained"))
     labels = F.array_sort(F.array_union("base_labels", F.coalesce("found", F.array().cast("array<string>"))))
@@ -91,6 +103,12 @@ def scan_licenses(docs: DataFrame, text: str = "text", key: str = "doc_id", phra
         F.array_join(labels, ",").alias("labels"), score.alias("score"))
 
 
+def _telling_words(templates: list[tuple[str, list[str]]], needed: list[int]) -> list[str]:
+    """Words of which every text that holds enough of a template has one: its longest, one more than may be missing."""
+    return sorted({word for (_, words), need in zip(templates, needed)
+                   for word in sorted(words, key=len, reverse=True)[:len(words) - need + 1]})
+
+
 def _containing_lines(lines: DataFrame, templates: list[tuple[str, list[str]]], needed: list[int]) -> DataFrame:
     """(row, label, contained) for every line and template that share enough words.
 
@@ -108,7 +126,7 @@ def _containing_lines(lines: DataFrame, templates: list[tuple[str, list[str]]],
     index = lines.sparkSession.createDataFrame(
         index, "word int, place int, template int, label string, need int, ranks array<int>")
     positions = F.array(*map(F.lit, order))
-    ordered = lines.select("row", "line", F.array_sort(F.transform(
+    ordered = lines.select("row", F.array_sort(F.transform(
         "words", lambda w: (F.array_position(positions, w) - 1).cast("int"))).alias("line_ranks"))
     first_words = ordered.select("*", F.posexplode("line_ranks").alias("line_place", "word"))
     enough_left = F.least(F.size("ranks") - F.col("place"), F.size("line_ranks") - F.col("line_place")) >= F.col("need")

@@ -60,6 +60,18 @@ def test_licence_phrases_and_notices(spark, odd_docs):
     assert licenses.scan_licenses(odd_docs).count() == odd_docs.count()
 
 
+def test_wrapped_licence_notices(spark):
+    # Made-up files with the usual headers, wrapped at different widths and behind other words.
+    bsd = "Redistribution and use in source and binary forms, with or without\n modification, are permitted provided that"
+    mpl = "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy"
+    texts = [f"{'word ' * k}\n{notice}\n{'more ' * 40}" for notice in (bsd, mpl, bsd.replace(" ", "\n")) for k in range(0, 40, 3)]
+    apart = "Redistribution and use in source and binary forms,\n" + "word\n" * 9 + "with or without modification, are permitted"
+    docs = spark.createDataFrame(list(enumerate([*texts, apart])), "doc_id bigint, text string")
+    found = {r.doc_id: (r.labels, r.score) for r in licenses.scan_licenses(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == [("bsd", 1.0)] * 14 + [("mpl-2.0", 1.0)] * 14 + [("bsd", 1.0)] * 14
+    assert found[len(texts)] == ("", 0.0)
+
+
 def test_code_lengths_are_exact():
     counts = [np.array([[g, 3] for g in range(0, 4000, 7)]), np.array([[g, 1] for g in range(0, 4000, 3)])]
     trees = langid.build_trees(["a", "b"], counts)
