@@ -145,8 +145,8 @@ def _shared_parts(keyed: DataFrame, places: DataFrame, length: int) -> DataFrame
 
     def compare(shard: pd.DataFrame) -> pd.DataFrame:
         return _repeats_in_shard(shard, length)[0]
-    found = (shared.where("parts = 1").withColumn("shard", F.pmod("side", F.lit(shards))).groupBy("shard")
-             .applyInPandas(compare, SPANS))
+    small = shared.where("parts = 1").select("doc", "tag", "start", "piece", F.pmod("side", F.lit(shards)).alias("shard"))
+    found = small.groupBy("shard").applyInPandas(compare, SPANS)
     return found.union(_across_parts(shared.where("parts > 1"), length)) if (parts or 0) > 1 else found
 
 
