@@ -36,8 +36,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A character that loses some of its bytes goes whole. Null texts stay null.
     """
     use_small_batches(spark)
-    cut = repeats.remove_repeats(docs, length=50)
-    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    cut = repeats.remove_repeats(docs, length=50, characters=True)
+    left = F.make_valid_utf8(F.col("kept").cast("string"))
     text = F.when(F.col("n_removed") > 0, left).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 

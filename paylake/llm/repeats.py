@@ -196,10 +196,19 @@ def _repeats_in_shard(shard: pd.DataFrame, length: int, firsts: bool = False) ->
     return spans(begins, ends), spans(at, at).assign(string=[joined[i:i + length] for i in at.tolist()])
 
 
-def cut(text: bytes, spans: list[tuple[int, int]] | None) -> tuple[bytes, int]:
-    """The text without the bytes in any span, and the number of separate runs removed."""
+def _to_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
+    """The span widened to whole UTF-8 characters, which have three further bytes at most."""
+    for _ in range(3):
+        start -= start < len(text) and text[start] & 0xC0 == 0x80 and start > 0
+        end += end < len(text) and text[end] & 0xC0 == 0x80
+    return start, end
+
+
+def cut(text: bytes, spans: list[tuple[int, int]] | None, characters: bool = False) -> tuple[bytes, int]:
+    """The text without the bytes (or characters) in any span, and the number of separate runs removed."""
     kept, runs, at = [], 0, 0
-    for start, end in sorted((max(0, s), min(e, len(text))) for s, e in spans or []):
+    inside = [(max(0, s), min(e, len(text))) for s, e in spans or []]
+    for start, end in sorted(_to_characters(text, *span) if characters else span for span in inside):
         if start > at or not runs:
             kept.append(text[at:start])
             runs += 1
@@ -207,18 +216,20 @@ def cut(text: bytes, spans: list[tuple[int, int]] | None) -> tuple[bytes, int]:
     return b"".join([*kept, text[at:]]), runs
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: str = "doc_id") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: str = "doc_id",
+                   characters: bool = False) -> DataFrame:
     """Adds ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` to every document.
 
     Removed is each byte of UTF-8 text that lies in a string of ``length`` bytes
     which also starts in a document with a smaller id; overlaps count, and all is
     judged on the texts as given. The document with the smallest id so keeps a
     passage. Repeats within one document stay, and so do those between documents
-    of one id. Null texts are empty; a null id comes after all others.
+    of one id. Null texts are empty; a null id comes after all others. With
+    ``characters``, a character that loses some of its bytes goes whole.
     """
     @F.pandas_udf("kept binary, n_spans bigint")
     def apply(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        found = [cut(t, None if s is None else [(x["start"], x["end"]) for x in s]) for t, s in zip(texts, spans)]
+        found = [cut(t, None if s is None else [(x["start"], x["end"]) for x in s], characters) for t, s in zip(texts, spans)]
         return pd.DataFrame(found, columns=["kept", "n_spans"])
     keyed = _keyed(docs, text, key)
     joined = keyed.join(repeated_spans(keyed, length), ["_id", "_tag"], "left")

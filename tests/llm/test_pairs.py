@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import xxhash
 
+import corpus_pipeline
 from paylake.llm import embeddings, repeats, simhash
 from paylake.llm.groups import connected_components
 from paylake.llm.suffixes import common_prefixes, suffix_array
@@ -137,6 +138,15 @@ def test_texts_without_an_id_keep_their_own_cuts(spark):
         assert found == sorted([(passage, passage), (twin, twin)] + 2 * [(copied, copied[80:])])
 
 
+def test_cuts_at_character_borders_keep_replacement_characters(spark):
+    # Made-up texts: the characters before and after the passage share some bytes, and one text holds U+FFFD.
+    passage = "0123456789 abcdefghij " * 3
+    rows = [(1, f"é{passage}日", "s", "en", 0), (2, f"own \ufffd text ©{passage}旦 end", "s", "en", 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string, n_chars bigint")
+    found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert found == {1: rows[0][1], 2: "own \ufffd text  end"}
+
+
 def test_repeats_of_odd_documents(spark, odd_docs):
     rows = repeats.remove_repeats(odd_docs)
     assert rows.count() == odd_docs.count()
