@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.llm import bpe, embeddings, langid, licenses, mixing, quality, repeats, simhash, warc
+from paylake.llm import bpe, clusters, contamination, embeddings, langid, licenses, mixing, quality, repeats, simhash, warc
 from paylake.llm.samples import use_small_batches
 from paylake.sources.tables import read_table
 
@@ -87,6 +87,21 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return embeddings.near_duplicates(read_table(spark, data_dir, "embeddings"))
 
 
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and in which items."""
+    found = contamination.find_contamination(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means cluster of every embedding, with the spread of its cluster."""
+    found = clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages that smaller documents hold."""
     docs = repeats.remove_repeats(documents(spark, data_dir).select("doc_id", "text"), length=50)
