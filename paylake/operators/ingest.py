@@ -7,15 +7,13 @@ shuffle; the JSON payload is parsed once per message.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylake.functions.masking import LAKE_SALT, hash_national_id, mask_account
 from paylake.functions.timeparse import parse_instant, parse_iso_date, utc_date, utc_iso_text
 from paylake.functions.wire import decode_wire, raw_text
-from paylake.schemas import PAYMENT_WIRE, PRICE_WIRE
+from paylake.schemas import PAYMENT_COLUMNS, PAYMENT_WIRE, PRICE_WIRE
 
 PAYMENT_FIELDS = [f.name for f in PAYMENT_WIRE.fields]
 PRICE_FIELDS = [f.name for f in PRICE_WIRE.fields]
@@ -24,10 +22,15 @@ PII_FIELDS = ("sender_national_id", "sender_account", "receiver_account")
 
 # ---------------------------------------------------------------- decoding
 
-def decode_messages(feed: DataFrame, schema, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+#: Tells whether a staged message was one whole JSON object.
+DECODABLE = "is_object"
+
+
+def decode_messages(feed: DataFrame, schema, keep: tuple[str, ...] = ("partition", "offset"),
+                    verdict: str | None = None) -> DataFrame:
     """Envelope rows to their position, raw text and typed wire fields."""
     staged = feed.select(*keep, raw_text(F.col("value")).alias("raw_text"))
-    return decode_wire(staged, "raw_text", schema, list(keep))
+    return decode_wire(staged, "raw_text", schema, list(keep), verdict)
 
 
 def decode_payments(feed: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -40,13 +43,6 @@ def decode_prices(feed: DataFrame, keep: tuple[str, ...] = ("partition", "offset
     return decode_messages(feed, PRICE_WIRE, keep)
 
 
-def is_decodable(decoded: DataFrame, fields: list[str]) -> Column:
-    """True when the raw text was one JSON object that Spark could read."""
-    any_field = reduce(lambda a, b: a | b, [F.col(f).isNotNull() for f in fields])
-    keys = F.json_object_keys(F.col("raw_text"))
-    return F.coalesce(any_field | keys.isNotNull(), F.lit(False))
-
-
 # -------------------------------------------------------------- validation
 
 def _first_failure(rules: list[tuple[str, Column]]) -> Column:
@@ -96,9 +92,10 @@ def _judged(decoded: DataFrame, derived: list[Column]) -> DataFrame:
     return decoded.select("*", F.inline(F.array(F.struct(*derived))))
 
 
-def with_payment_reason(decoded: DataFrame) -> DataFrame:
-    """Add ``rejection_reason`` and the parsed ``event_ts``."""
-    return _judged(decoded, [_first_failure(payment_rules()).alias("rejection_reason"),
+def with_payment_reason(decoded: DataFrame, lifted: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``rejection_reason`` and the parsed ``event_ts``; rules whose reason is ``lifted`` don't apply."""
+    rules = [(reason, failed) for reason, failed in payment_rules() if reason not in lifted]
+    return _judged(decoded, [_first_failure(rules).alias("rejection_reason"),
                              parse_instant(F.col("event_timestamp")).alias("event_ts")])
 
 
@@ -133,12 +130,18 @@ def mask_pii(feed: DataFrame, salt: str = LAKE_SALT) -> DataFrame:
 # ---------------------------------------------------------------- Bronze rows
 
 def bronze_payment_rows(staged: DataFrame, run_id: Column | str, batch_time: Column,
-                        salt: str = LAKE_SALT) -> DataFrame:
-    """Accepted, decoded payments (with partition/offset) to Bronze rows."""
+                        salt: str = LAKE_SALT, masked: bool = False) -> DataFrame:
+    """Accepted, decoded payments (with partition/offset) to Bronze rows.
+
+    With ``masked``, the national id and the accounts are hashed and masked
+    already, as in quarantined records, and stay as they are.
+    """
+    pii = ([F.col(field).alias(name) for field, name in zip(PII_FIELDS, PAYMENT_COLUMNS[1:4])] if masked
+           else masked_pii_columns(salt))
     run = F.lit(run_id) if isinstance(run_id, str) else run_id
     event_ts = F.col("event_ts") if "event_ts" in staged.columns else parse_instant(F.col("event_timestamp"))
     return staged.select(
-        F.col("transaction_id"), *masked_pii_columns(salt),
+        F.col("transaction_id"), *pii,
         F.col("amount_thb"), F.col("merchant_category"), F.col("channel"),
         event_ts.alias("event_timestamp"), F.col("is_anomaly"), F.col("anomaly_type"),
         batch_time.cast("timestamp").alias("ingestion_timestamp"), run.alias("pipeline_run_id"),
@@ -177,12 +180,12 @@ LINEAGE = ("topic", "partition", "offset", "timestamp")
 
 def stage_payments(feed: DataFrame) -> DataFrame:
     """Decode and judge payment messages, keeping envelope lineage."""
-    return with_payment_reason(decode_payments(feed, LINEAGE))
+    return with_payment_reason(decode_messages(feed, PAYMENT_WIRE, LINEAGE, DECODABLE))
 
 
 def stage_prices(feed: DataFrame) -> DataFrame:
     """Decode and judge price messages, keeping envelope lineage."""
-    return with_price_reason(decode_prices(feed, LINEAGE))
+    return with_price_reason(decode_messages(feed, PRICE_WIRE, LINEAGE, DECODABLE))
 
 
 # --------------------------------------------------------------- quarantine
@@ -193,7 +196,7 @@ def _digest_record(salt: str) -> Column:
                               F.length(text).alias("raw_length")))
 
 
-def redacted_record(staged: DataFrame, fields: list[str], salt: str = LAKE_SALT,
+def redacted_record(fields: list[str], salt: str = LAKE_SALT,
                     redact: bool = True) -> Column:
     """What a quarantine row keeps of a message, with personal data removed.
 
@@ -209,7 +212,7 @@ def redacted_record(staged: DataFrame, fields: list[str], salt: str = LAKE_SALT,
               "receiver_account": mask_account(F.col("receiver_account"))}
     body = F.to_json(F.struct(*[masked.get(f, F.col(f)).alias(f) for f in fields]),
                      {"ignoreNullFields": "false"})
-    return F.when(is_decodable(staged, fields), body).otherwise(_digest_record(salt))
+    return F.when(F.col(DECODABLE), body).otherwise(_digest_record(salt))
 
 
 def quarantine_rows(staged: DataFrame, fields: list[str], run_id: Column | str, batch_time: Column,
@@ -217,7 +220,7 @@ def quarantine_rows(staged: DataFrame, fields: list[str], run_id: Column | str,
     """Rejected staged messages as quarantine rows."""
     run = F.lit(run_id) if isinstance(run_id, str) else run_id
     return staged.where(F.col("rejection_reason").isNotNull()).select(
-        redacted_record(staged, fields, salt, redact).alias("original_record"),
+        redacted_record(fields, salt, redact).alias("original_record"),
         F.col("rejection_reason"), batch_time.cast("timestamp").alias("rejected_at"),
         run.alias("pipeline_run_id"), F.col("topic").alias("source_topic"),
         F.col("partition").cast("int").alias("source_partition"),
