@@ -238,3 +238,31 @@ def quarantine_pii_audit(quarantine: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rejected"),
         F.count_if(record.rlike(RAW_NATIONAL_ID)).alias("with_raw_national_id"),
         F.count_if(record.rlike(RAW_ACCOUNT)).alias("with_raw_account"))
+
+
+def reconcile_topic(feed: DataFrame, bronze: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Per topic partition, whether each message was stored exactly once, in Bronze or in quarantine.
+
+    ``bronze`` and ``quarantine`` are the rows that the runs in question appended.
+    ``absent_offsets`` counts offsets that the topic itself lacks between its first
+    and last: messages lost before ingestion. Messages are matched by position
+    alone; one shuffle of positions serves all counts.
+    """
+    sides = {"messages": feed.select("partition", "offset"),
+             "in_bronze": bronze.select("source_partition", "source_offset"),
+             "in_quarantine": quarantine.select("source_partition", "source_offset")}
+    rows = None
+    for side, positions in sides.items():
+        marked = positions.toDF("partition", "offset").select(
+            F.col("partition").cast("int"), "offset", *(F.lit(int(name == side)).cast("bigint").alias(name) for name in sides))
+        rows = marked if rows is None else rows.unionByName(marked)
+    positions = rows.groupBy("partition", "offset").agg(*(F.sum(name).alias(name) for name in sides)).where("messages > 0")
+    stored = F.col("in_bronze") + F.col("in_quarantine")
+
+    def messages(where: Column) -> Column:
+        return F.sum(F.when(where, F.col("messages")).otherwise(0))
+    return positions.groupBy("partition").agg(
+        F.sum("messages").alias("messages"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+        (F.max("offset") - F.min("offset") + 1 - F.count(F.lit(1))).alias("absent_offsets"),
+        messages(F.col("in_bronze") > 0).alias("in_bronze"), messages(F.col("in_quarantine") > 0).alias("in_quarantine"),
+        messages(stored == 0).alias("unstored"), messages(stored > 1).alias("stored_repeatedly"))

@@ -52,6 +52,25 @@ def create_bronze_tables(lake: Lake) -> DataFrame:
               "nullable boolean, is_partition_column boolean")
 
 
+def adopt_bronze_tables(lake: Lake, stored: dict[str, DataFrame]) -> DataFrame:
+    """Create the Bronze tables and take over rows that were stored elsewhere before.
+
+    ``stored`` maps table names to rows, whose columns and types must be the
+    declared ones (ValueError otherwise). A table that exists already keeps what
+    it has and takes nothing over, so running this again changes nothing.
+    Returns the declared schemas.
+    """
+    for table, rows in stored.items():
+        schema, part = BRONZE_TABLES[table]
+        declared = {f.name: f.dataType.simpleString() for f in schema.fields}
+        if dict(rows.dtypes) != declared:
+            differ = sorted(set(rows.dtypes) ^ set(declared.items()))
+            raise ValueError(f"the stored rows of {table} differ from its declared columns: {differ}")
+        if lake.create(table, schema, part):
+            lake.append(rows.select(*declared), table, part)
+    return create_bronze_tables(lake)
+
+
 def read_payments(lake: Lake) -> DataFrame:
     return lake.read(PAYMENTS, BRONZE_PAYMENTS).select(*PAYMENT_COLUMNS)
 
@@ -96,15 +115,15 @@ def quarantine_records(lake: Lake, records: DataFrame, reason: str, topic: str,
     Does nothing for an empty input. Returns the rows appended.
     """
     create_bronze_tables(lake)
-    if records.isEmpty():
-        return lake.spark.createDataFrame([], QUARANTINE).select(
-            "original_record", "rejection_reason", "rejected_at", "pipeline_run_id", "source_topic")
-    rows = ingest.quarantine_dataframe(records, reason, topic, run_id, batch_time)
-    staged = lake.stage(rows, "quarantine-records")
-    lake.append(staged.select(*[F.col(c) for c in staged.columns],
-                              F.lit(None).cast("int").alias("source_partition"),
-                              F.lit(None).cast("long").alias("source_offset")), QUARANTINE_TABLE)
-    return staged
+    # One instant for all rows, which also tells them from those of other calls.
+    at = F.lit(lake.spark.range(1).select(batch_time.cast("timestamp")).first()[0])
+    if not records.isEmpty():
+        rows = ingest.quarantine_dataframe(records, reason, topic, run_id, at)
+        lake.append(rows.select("*", F.lit(None).cast("int").alias("source_partition"),
+                                F.lit(None).cast("long").alias("source_offset")), QUARANTINE_TABLE)
+    mine = F.struct("rejection_reason", "rejected_at", "pipeline_run_id", "source_topic") == F.struct(
+        F.lit(reason), at, F.lit(run_id), F.lit(topic))
+    return lake.read(QUARANTINE_TABLE, QUARANTINE).where(mine & F.col("source_offset").isNull()).drop("source_partition", "source_offset")
 
 
 # ------------------------------------------------------------ price writes
@@ -261,30 +280,32 @@ def erase_subjects(lake: Lake, requests: DataFrame, salt: str = LAKE_SALT) -> Da
     (unpartitioned) is rewritten only when it holds a matching record. Returns
     the erasure key set's size and the rows removed per table.
     """
-    spark = lake.spark
     keys = privacy.erasure_keys(requests, salt).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         payments = read_payments(lake)
         hits = payments.join(keys, payments["sender_national_id_hash"] == keys["erase_key"], "left_semi")
-        touched = hits.select("event_date").distinct()
-        removed_payments = hits.count()
-        if removed_payments:
-            remaining = privacy.erase_payments(payments.join(F.broadcast(touched), "event_date"), keys)
-            lake.rewrite_partitions(PAYMENTS, BRONZE_PAYMENTS, "event_date", remaining, touched=touched)
+        found = hits.groupBy("event_date").count().collect()  # one row for each date
+        if found:
+            dates = [row["event_date"] for row in found]
+            remaining = privacy.erase_payments(payments.where(F.col("event_date").isin(dates)), keys)
+            lake.rewrite_partitions(PAYMENTS, BRONZE_PAYMENTS, "event_date", remaining, touched=as_dates(lake, dates))
         removed_quarantine = 0
         for table in filter(lake.exists, QUARANTINE_TABLES):
             quarantine = lake.read(table, QUARANTINE)
-            kept = privacy.erase_quarantine(quarantine, keys)
-            removed = quarantine.count() - kept.count()
+            removed = privacy.erase_quarantine(quarantine, keys, keep="left_semi").count()
             if removed:
-                lake.replace_staged(kept, table)
+                lake.replace_staged(privacy.erase_quarantine(quarantine, keys), table)
             removed_quarantine += removed
-        return spark.createDataFrame([("payments", removed_payments), ("quarantine", removed_quarantine)],
-                                     "table_name string, rows_removed bigint")
+        return lake.spark.createDataFrame([("payments", sum(row["count"] for row in found)), ("quarantine", removed_quarantine)],
+                                          "table_name string, rows_removed bigint")
     finally:
         keys.unpersist()
 
 
+def as_dates(lake: Lake, dates: list) -> DataFrame:
+    return lake.spark.createDataFrame([(d,) for d in dates], "event_date date")
+
+
 def compact_payments(lake: Lake, target_bytes: int | None = None) -> DataFrame:
     """Compact the payment table's small files per event_date partition."""
     kwargs = {"target_bytes": target_bytes} if target_bytes else {}

@@ -34,10 +34,10 @@ def feed_glob(data_dir: str, name: str) -> str:
 
 
 def bronze_table_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the Bronze tables (when absent) and report their declared schemas."""
+    """Create the Bronze tables from the stored payments and bars, and report their declared schemas."""
     lake = fresh_lake(spark, "bronze-setup")
-    jobs.create_bronze_tables(lake)
-    return jobs.create_bronze_tables(lake)
+    return jobs.adopt_bronze_tables(lake, {
+        jobs.PAYMENTS: read_table(spark, data_dir, "bronze_payments"), jobs.PRICES: read_table(spark, data_dir, "bronze_prices")})
 
 
 def quarantine_dataframe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.functions.timeparse import fixed_instant
-from paylake.operators import customers, fraud, ingest, monitor
+from paylake.operators import customers, fraud, ingest, monitor, privacy, risk
 from paylake.schemas import SILVER_PAYMENT_COLUMNS
 from paylake.session import materialize, prepare
 from paylake.sources.tables import read_table
@@ -14,6 +14,8 @@ from paylake.sources.tables import read_table
 # Run id and batch time stamped on rows by a one-off batch ingestion.
 BATCH_RUN_ID = "run-0001"
 BATCH_TIME = "2026-05-01T00:00:00Z"
+# Payments before this time teach the risk scores, later ones are scored.
+RISK_SPLIT = "2026-02-12T00:00:00Z"
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str = "payment_feed") -> DataFrame:
@@ -196,3 +198,15 @@ def sender_burst_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def detector_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of each detector against the producer labels."""
     return fraud.detector_label_agreement(fraud.fraud_signals(_features(spark, data_dir)))
+
+
+def fraud_risk_scores(spark: SparkSession, data_dir: str, split: str = RISK_SPLIT) -> DataFrame:
+    """A learned fraud risk for every Silver payment from ``split`` on."""
+    features = risk.risk_features(_shared_silver(spark, data_dir, risk.RISK_COLUMNS))
+    return risk.risk_scores(materialize(features), fixed_instant(split))
+
+
+def erasure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every erasure request removes from Bronze and quarantine."""
+    return privacy.erasure_report(read_table(spark, data_dir, "erasure_requests"), _bronze(spark, data_dir),
+                                  read_table(spark, data_dir, "payment_quarantine"))

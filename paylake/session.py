@@ -59,6 +59,13 @@ def prepare(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def hide_secrets(spark: SparkSession, *secrets: str) -> None:
+    """Redact further secrets from plans, beside those the session hides already."""
+    name, patterns = next(iter(redaction_conf(*secrets).items()))
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "|".join(dict.fromkeys([*(before.split("|") if before else []), *patterns.split("|")])))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
