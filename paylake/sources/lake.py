@@ -195,19 +195,23 @@ class Lake:
         """Rewrite partitions whose files average below the target into about
         ``ceil(bytes / target)`` files each; rows and partitions are unchanged.
 
-        Returns the per-partition plan (files before and after). Only partitions
-        with at least twice the files they need are rewritten: packed anew, rows
-        shrink a little and Spark may split a file on reading, and neither should
-        make the next run rewrite them.
+        Returns the per-partition plan (files before and after). Packed anew, rows
+        shrink a little and Spark may split a file on reading, so a partition may
+        still look fragmented afterwards. What each rewrite left is therefore
+        noted, and a partition that is still as noted is passed over.
         """
         if self.read(name, schema).isEmpty():
             return self.spark.createDataFrame([], f"{partition_col} {schema[partition_col].dataType.simpleString()}, "
                                                   "files bigint, bytes bigint, target_files int, rewrite boolean")
+        notes = f"_compactions/{name}"
+        self.create(notes, T.StructType([schema[partition_col], T.StructField("files", T.LongType()), T.StructField("bytes", T.LongType())]))
         stats = self.file_stats(name, partition_col)
         ideal = F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).cast("int")
-        plan = stats.select(partition_col, "files", "bytes", ideal.alias("target_files"))
+        packed = self.read(notes).distinct().withColumn("packed", F.lit(True))
+        plan = stats.join(packed, [partition_col, "files", "bytes"], "left").select(
+            partition_col, "files", "bytes", ideal.alias("target_files"), "packed")
         plan = plan.withColumn("rewrite", (F.col("bytes") / F.col("files") < target_bytes)
-                               & (F.col("files") >= 2 * F.col("target_files")))
+                               & (F.col("files") > F.col("target_files")) & F.col("packed").isNull()).drop("packed")
         # One row per partition: collected before the rewrite changes the files it describes.
         plan = self.spark.createDataFrame(plan.collect(), plan.schema)
         chosen = plan.where("rewrite").select(partition_col, "target_files")
@@ -226,4 +230,5 @@ class Lake:
          .partitionBy(partition_col).parquet(self.location(name)))
         self.refresh(name)
         self.discard(path)
+        self.append(self.file_stats(name, partition_col).join(chosen, partition_col, "left_semi"), notes)
         return plan

@@ -26,6 +26,8 @@ from paylake.plans import jobs
 from paylake.schemas import PAYMENT_TOPIC
 from paylake.sources.lake import Lake
 
+#: Name of the observed counts of judged messages in a payment stream's progress.
+METRICS = "payments"
 SEVERAL_STATEFUL_OPERATORS = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
@@ -52,7 +54,9 @@ class PaymentStream:
     """Bronze ingestion of one payment stream.
 
     ``on_step(step, epoch_id)`` is called after each sink write ("quarantine",
-    "bronze"); monitoring can hook into it.
+    "bronze"). How many messages each micro-batch judged is observed while it is
+    written, without a job of its own: the query's progress, and so any
+    ``StreamingQueryListener``, has ``accepted`` and ``rejected`` under ``METRICS``.
     """
 
     def __init__(self, lake: Lake, run_id: str | None = None, clock: Callable[[], dt.datetime] = utc_now,
@@ -67,26 +71,26 @@ class PaymentStream:
         self._guard = True
 
     def handle(self, batch: DataFrame, epoch_id: int) -> None:
+        """Store one batch of messages as they come from the topic."""
+        self.store(ingest.stage_payments(batch), epoch_id)
+
+    def store(self, judged: DataFrame, epoch_id: int) -> None:
         batch_time = F.lit(self.clock()).cast("timestamp")
-        staged = ingest.stage_payments(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        staged = judged.persist(StorageLevel.MEMORY_AND_DISK)  # read once, which also keeps the observed counts right
         try:
-            n_accepted, n_rejected = ingest.outcome_counts(staged)
-            if n_accepted + n_rejected == 0:
+            if staged.isEmpty():
                 return
             rejected = staged.where(F.col("rejection_reason").isNotNull())
             accepted = staged.where(F.col("rejection_reason").isNull())
             if self._guard:
                 rejected = drop_stored(rejected, jobs.read_quarantine(self.lake, PAYMENT_TOPIC))
                 accepted = drop_stored(accepted, jobs.read_payments(self.lake))
-                n_rejected = 0 if n_rejected == 0 else rejected.count()
-                n_accepted = 0 if n_accepted == 0 else accepted.count()
-            if n_rejected:
+            if not rejected.isEmpty():
                 self.lake.append(ingest.quarantine_payments(rejected, self.run_id, batch_time, self.salt, self.redact),
                                  jobs.PAYMENT_QUARANTINE)
             self.on_step("quarantine", epoch_id)
-            if n_accepted:
-                self.lake.append(ingest.bronze_payment_rows(accepted, self.run_id, batch_time, self.salt),
-                                 jobs.PAYMENTS, "event_date")
+            # Partitioned writes of no rows leave no files, so this needs no look first.
+            self.lake.append(ingest.bronze_payment_rows(accepted, self.run_id, batch_time, self.salt), jobs.PAYMENTS, "event_date")
             self.on_step("bronze", epoch_id)
             self._guard = False
         finally:
@@ -98,7 +102,10 @@ class PaymentStream:
         (default: every 30 seconds)."""
         self._guard = True
         jobs.create_bronze_tables(self.lake)
-        writer = (source.writeStream.foreachBatch(self.handle)
+        reason = F.col("rejection_reason")
+        judged = ingest.stage_payments(source).observe(
+            METRICS, F.count_if(reason.isNull()).alias("accepted"), F.count_if(reason.isNotNull()).alias("rejected"))
+        writer = (judged.writeStream.foreachBatch(self.store)
                   .option("checkpointLocation", checkpoint)
                   .trigger(**(trigger or {"processingTime": "30 seconds"})))
         if name:

@@ -2,11 +2,12 @@
 
 Every key (ticker, trade_date) mentioned by the feed must end with its single
 winning message: greatest ``ingested_at``, then broker timestamp, partition and
-offset. A micro-batch only sees part of the feed, so the stream keeps a ledger
-table of the winning position per key so far; a batch's winner replaces the
-stored bar only when it beats the ledger entry. The result therefore does not
-depend on where micro-batches are cut. Writes touch only the trade_date
-partitions of the batch's keys and are idempotent when a batch is replayed.
+offset. A micro-batch only sees part of the feed, so the stream notes the
+position of every winner in a ledger, to which it only appends; a batch's winner
+replaces the stored bar only when it beats the greatest entry of its key. The
+result therefore does not depend on where micro-batches are cut. Bars are
+rewritten only in the trade_date partitions of winning keys, and a replayed batch
+changes nothing.
 """
 
 from __future__ import annotations
@@ -70,32 +71,21 @@ class PriceStream:
             staged.unpersist()
 
     def _upsert(self, winners: DataFrame) -> None:
-        touched = winners.select("trade_date").distinct()
-        ledger = self.lake.read(LEDGER, LEDGER_SCHEMA).join(F.broadcast(touched), "trade_date")
-        order = ["ingested_at", "timestamp", "partition", "offset"]
-        mine = F.struct(*[winners[c] for c in order])
-        theirs = F.struct(*[F.col(f"_l_{c}") for c in order])
-        known = ledger.select("ticker", "trade_date", *[F.col(c).alias(f"_l_{c}") for c in order])
-        joined = winners.join(known, ["ticker", "trade_date"], "left")
-        # ``fresh`` is only read before the ledger is rewritten (both rewrites
-        # stage their new content first), so recomputing it after a lost cache
-        # block gives the same rows.
-        fresh = joined.where(F.col("_l_ingested_at").isNull() | (mine > theirs)).select(*winners.columns) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        dates = [row[0] for row in winners.select("trade_date").distinct().collect()]
+        order = F.struct("ingested_at", "timestamp", "partition", "offset")
+        known = (self.lake.read(LEDGER, LEDGER_SCHEMA).where(F.col("trade_date").isin(dates))
+                 .groupBy("ticker", "trade_date").agg(F.max(order).alias("_known")))
+        # ``fresh`` is only read before the ledger grows, so recomputing it after
+        # a lost cache block gives the same rows.
+        fresh = (winners.join(known, ["ticker", "trade_date"], "left").where(F.col("_known").isNull() | (order > F.col("_known")))
+                 .select(*winners.columns).persist(StorageLevel.MEMORY_AND_DISK))
         try:
             if not fresh.isEmpty():
-                self._apply(fresh, touched)
+                jobs.upsert_bars(self.lake, fresh)
+                self.lake.append(fresh.select(*[f.name for f in LEDGER_SCHEMA.fields]), LEDGER, "trade_date")
         finally:
             fresh.unpersist()
 
-    def _apply(self, fresh: DataFrame, touched: DataFrame) -> None:
-        jobs.upsert_bars(self.lake, fresh)
-        ledger_all = self.lake.read(LEDGER, LEDGER_SCHEMA).join(F.broadcast(touched), "trade_date")
-        updated = ledger_all.join(fresh.select("ticker", "trade_date"), ["ticker", "trade_date"], "left_anti") \
-            .select(*[f.name for f in LEDGER_SCHEMA.fields]) \
-            .unionByName(fresh.select(*[f.name for f in LEDGER_SCHEMA.fields]))
-        self.lake.rewrite_partitions(LEDGER, LEDGER_SCHEMA, "trade_date", updated)
-
     def start(self, source: DataFrame, checkpoint: str, trigger: dict | None = None,
               name: str | None = None) -> StreamingQuery:
         self._guard = True

@@ -34,7 +34,9 @@ def run_both(spark: SparkSession, lake: Lake, payment_source: DataFrame, price_s
         while (any if finite else all)(q.isActive for q in queries) and not any(q.exception() for q in queries):
             if deadline is not None and time.monotonic() > deadline:
                 raise TimeoutError(f"the streams were still running after {timeout_seconds} seconds")
-            next(q for q in queries if q.isActive).awaitTermination(POLL_SECONDS)
+            running = next((q for q in queries if q.isActive), None)
+            if running is not None:
+                running.awaitTermination(POLL_SECONDS)
     except StreamingQueryException as error:
         raise RuntimeError(f"stream failed: {error}") from error
     finally:

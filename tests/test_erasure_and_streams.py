@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from paylake.operators import privacy
 from paylake.plans import jobs
 from paylake.plans.lake_queries import fresh_lake
 from paylake.schemas import PAYMENT_TOPIC
@@ -33,8 +34,14 @@ def test_erased_people_are_nowhere_in_the_lake(spark, sf001):
     removed = {r.table_name: r.rows_removed for r in jobs.erase_subjects(lake, requests, salt="another salt").collect()}
     assert removed["payments"] >= 1 and removed["quarantine"] >= 1
     assert jobs.read_quarantine(lake).where(F.col("original_record").contains(person)).count() == 0
-    root = lake.root.removeprefix("file://")
-    assert not glob.glob(os.path.join(root, "_staging", f"{jobs.PAYMENTS}*"))
+    # Whatever file is left below the lake, it holds neither an id nor its hash.
+    folders = glob.glob(os.path.join(lake.root.removeprefix("file://"), "**", "*.parquet"), recursive=True)
+    files = sorted({os.path.dirname(f) for f in folders})
+    keys = [r[0] for r in privacy.erasure_keys(requests, "another salt").collect()]
+    assert len(files) > 2 and len(keys) == 4
+    for folder in files:
+        text = F.to_json(F.struct("*"))
+        assert not spark.read.parquet(folder).where(F.concat(text, F.lit("")).rlike("|".join(keys))).count(), folder
 
 
 def test_rejects_at_equal_positions_of_two_topics_are_both_kept(spark):

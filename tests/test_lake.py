@@ -14,7 +14,7 @@ from paylake.plans import jobs
 from paylake.schemas import BRONZE_PAYMENTS, BRONZE_PRICES, PAYMENT_COLUMNS, PRICE_COLUMNS, as_nullable
 from paylake.sources.feeds import stream_message_log
 from paylake.sources.lake import Lake
-from paylake.streaming.payments import LatePaymentStream, PaymentStream
+from paylake.streaming.payments import METRICS, LatePaymentStream, PaymentStream
 from paylake.streaming.prices import PriceStream
 
 ENVELOPE = ("key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
@@ -217,6 +217,27 @@ def test_compaction_settles_with_several_files_per_date(spark, lake, sf001):
     assert not any(r.rewrite for r in lake.compact(jobs.PAYMENTS, BRONZE_PAYMENTS, "event_date", target).collect())
 
 
+def test_compaction_packs_a_few_halves_once(spark, lake):
+    # Three files of about half the target each fit into two.
+    day = dt.date(2026, 3, 2)
+    rows = spark.range(30000).select(F.lit(day).alias("day"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    rows.repartition(3).write.partitionBy("day").parquet(lake.location("halves"))
+    schema = lake.read("halves").schema
+    target = int(lake.file_stats("halves", "day").first()["bytes"] / 3 * 2 * 0.99)
+    assert [(r.files, r.target_files, r.rewrite) for r in lake.compact("halves", schema, "day", target).collect()] == [(3, 2, True)]
+    assert lake.read("halves").exceptAll(rows.select("text", "day")).count() == 0 and lake.read("halves").count() == 30000
+    assert not any(r.rewrite for r in lake.compact("halves", schema, "day", target).collect())
+
+
+def test_stream_observes_its_outcomes(spark, lake):
+    feed = _log(spark, [_payment(i) for i in range(9)] + [None, "{x", "{}"])
+    glob = _write_batches(spark, lake.location("_feed"), [feed.where("offset < 5"), feed.where("offset >= 5")])
+    query = PaymentStream(lake).start(stream_message_log(spark, glob, 1), lake.location("_cp"), AVAILABLE_NOW)
+    query.awaitTermination()
+    counts = [p["observedMetrics"][METRICS] for p in query.recentProgress if p["numInputRows"]]
+    assert [(c["accepted"], c["rejected"]) for c in counts] == [(5, 0), (4, 3)]
+
+
 def test_quality_gate_and_refresh(spark, lake, sf001):
     from paylake.sources.tables import read_table
     bronze = read_table(spark, sf001, "bronze_payments")
