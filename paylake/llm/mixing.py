@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections import deque
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.session import materialize
@@ -94,7 +94,8 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.5, repeats: int
     key and the seed only, so reruns agree.
 
     Only totals per membership pattern reach the driver. A null or empty list of
-    sources counts as the null source.
+    sources counts as the null source. Rows that repeat a document count, and are
+    taken, each on its own. Other columns are ignored.
     """
     owners = F.when(F.size(sources) > 0, F.array_sort(F.array_distinct(sources))).otherwise(F.array(F.lit(None).cast("string")))
     sized = materialize(docs.select(
@@ -113,46 +114,73 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.5, repeats: int
     plan = F.broadcast(docs.sparkSession.createDataFrame(
         plan, "pattern string, rounds bigint, rest bigint, target double, pattern_size bigint"))
 
-    ordered = sized.withColumn("hash", F.xxhash64(F.lit(seed), key))
-    ordered = ordered.withColumn("range", F.pmod("hash", F.lit(HASH_RANGES)))
-    ranges = ordered.groupBy("pattern", "range").agg(F.sum("size").alias("range_size"))
+    # Documents above a hundredth of their pattern come first: the many small ones fill what these leave.
+    fits = F.col("size") <= F.col("rest")
+    ordered = sized.join(plan, "pattern").withColumn("hash", F.xxhash64(F.lit(seed), key)).withColumns({
+        "range": F.when(100 * F.col("size") > F.col("pattern_size"), -1).otherwise(F.pmod("hash", F.lit(HASH_RANGES))),
+        "counted": F.when(fits, F.col("size")).otherwise(0)})
+    ranges = ordered.groupBy("pattern", "range").agg(F.sum("counted").alias("range_size"))
     earlier = Window.partitionBy("pattern").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.select("pattern", "range", F.coalesce(F.sum("range_size").over(earlier), F.lit(0)).alias("before"))
-    within = Window.partitionBy("pattern", "range").orderBy("hash", key, "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (ordered.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0)))
-              .join(ranges, ["pattern", "range"]).join(plan, "pattern")
-              .withColumn("again", F.col("before") + F.col("within") + F.col("size") <= F.col("rest")))
-    placed = materialize(placed.select(key, "pattern", "hash", "size", "pattern_size", "target", "rounds", "rest", "again"))
-    # One more document, the one of the best size, fills what the last whole one left open.
+    within = Window.partitionBy("pattern", "range").orderBy("hash", key, "size").rowsBetween(Window.unboundedPreceding, 0)
+    placed = (ordered.withColumn("upto", F.sum("counted").over(within)).join(ranges, ["pattern", "range"])
+              .withColumn("again", fits & (F.col("before") + F.col("upto") <= F.col("rest"))))
+    placed = materialize(placed.select(key, "pattern", "hash", "size", "pattern_size", "target", "rounds", "rest", "again",
+                                       F.monotonically_increasing_id().alias("row")))
+    extra = _fill_gaps(placed, key)
+    return extra.select(key, "pattern", "size", "pattern_size", "target",
+                        (F.col("size") * (F.col("rounds") + F.col("extra").cast("int"))).alias("taken"))
+
+
+def _fill_gaps(placed: DataFrame, key: str) -> DataFrame:
+    """Adds ``extra``: whether a document is taken once more, beyond its pattern's whole rounds.
+
+    Documents ``again`` are, in the order of their hashes, until one is too large
+    for what is left. The gap is filled from the others, the largest first that
+    fit; one more that is a little too large follows if that comes closer. Which
+    sizes are wanted follows from how often each size occurs.
+    """
     gaps = placed.groupBy("pattern").agg(
-        (F.first("rest") - F.coalesce(F.sum(F.when(F.col("again"), F.col("size"))), F.lit(0))).alias("gap"))
-    off = F.abs(F.col("size") - F.col("gap"))
-    last = (placed.join(F.broadcast(gaps), "pattern").where(~F.col("again") & (off < F.col("gap")))
-            .groupBy("pattern").agg(F.min(F.struct(off.alias("off"), "hash", "size")).alias("last")))
-    is_last = (F.col("hash") == F.col("last.hash")) & (F.col("size") == F.col("last.size")) & ~F.col("again")
-    extra = F.col("again") | F.coalesce(is_last, F.lit(False))
-    return placed.join(F.broadcast(last), "pattern", "left").select(
-        key, "pattern", "size", "pattern_size", "target",
-        (F.col("size") * (F.col("rounds") + extra.cast("int"))).alias("taken"))
+        (F.first("rest") - F.coalesce(F.sum(F.when(F.col("again"), F.col("size"))), F.lit(0))).alias("gap")).where("gap > 0")
+    left = placed.where("NOT again AND size > 0")
+    sizes = (left.groupBy("pattern", "size").agg(F.count(F.lit(1)).alias("documents")).groupBy("pattern")
+             .agg(F.sort_array(F.collect_list(F.struct("size", "documents")), asc=False).alias("sizes")))
+
+    def take(state: Column, of: Column) -> Column:
+        """Fill the gap with documents of one size; remember the smallest size of which some are left."""
+        wanted = F.least(of["documents"], F.floor(state["gap"] / of["size"]))
+        picks = F.when(wanted > 0, F.concat(state["picks"], F.array(F.struct(of["size"].alias("size"), wanted.alias("wanted")))))
+        return F.struct((state["gap"] - wanted * of["size"]).alias("gap"), F.coalesce(picks, state["picks"]).alias("picks"),
+                        F.when(wanted < of["documents"], of["size"]).otherwise(state["spare"]).alias("spare"))
+    nothing = F.struct(F.col("gap"), F.array().cast("array<struct<size:bigint,wanted:bigint>>").alias("picks"), F.lit(None).cast("bigint").alias("spare"))
+    filled = gaps.join(sizes, "pattern").select("pattern", F.aggregate("sizes", nothing, take).alias("end"))
+    closer = F.when(F.col("end.spare") < 2 * F.col("end.gap"), F.array(F.struct(F.col("end.spare").alias("size"), F.lit(1).cast("bigint").alias("wanted"))))
+    picks = F.concat("end.picks", F.coalesce(closer, F.array().cast("array<struct<size:bigint,wanted:bigint>>")))
+    wanted = filled.select("pattern", F.inline(picks)).groupBy("pattern", "size").agg(F.sum("wanted").alias("wanted"))
+
+    # The first documents of each wanted size by hash; looked for in parts first, as one size may be very common.
+    candidates = left.join(wanted, ["pattern", "size"]).withColumn("part", F.pmod(F.shiftright("hash", 12), F.lit(HASH_RANGES)))
+    for parts in (["part"], []):
+        order = Window.partitionBy("pattern", "size", *parts).orderBy("hash", "row")
+        candidates = candidates.withColumn("nth", F.row_number().over(order)).where("nth <= wanted")
+    chosen = candidates.select("row", F.lit(True).alias("chosen"))
+    return placed.join(chosen, "row", "left").withColumn("extra", F.col("again") | F.coalesce("chosen", F.lit(False)))
 
 
 def take_mix(docs: DataFrame, weights: list[float], share: float = 1.5, repeats: int = 2, seed: int = 42,
              text: str = "text", key: str = "doc_id", source: str = "source") -> DataFrame:
     """The rows of the mix with the columns of ``docs``: each document as often as ``mix`` takes it.
 
-    Rows that repeat a document are counted, and taken, each on its own.
+    Rows that repeat a document are counted, and taken, each on its own. Columns
+    of any name are kept as they are.
     """
-    content = F.xxhash64(F.coalesce(text, F.lit("")))
-    keyed = docs.withColumn("_id", F.col(key)).withColumn("_content", content).withColumn("_source", F.col(source))
-    row = F.struct("_id", "_content", "_source")
-    mixed = mix(keyed.select(text, row.alias("_row"), F.array("_source").alias("_sources")),
-                weights, share, repeats, seed, text, "_row", "_sources")
-    turns = (mixed.where("size > 0").groupBy("_row").agg(F.sort_array(F.collect_list((F.col("taken") / F.col("size")).cast("int")))
-                                                         .alias("_turns"))
-             .select(F.col("_row._id").alias("i"), F.col("_row._content").alias("c"), F.col("_row._source").alias("s"), "_turns"))
-    joined = keyed.join(turns, F.col("_id").eqNullSafe(F.col("i")) & (F.col("_content") == F.col("c"))
-                        & F.col("_source").eqNullSafe(F.col("s")))
-    same = Window.partitionBy("i", "c", "s").orderBy(F.lit(0))
-    turn = F.get("_turns", F.row_number().over(same) - 1)
-    return (joined.withColumn("_turn", turn).where("_turn > 0")
-            .withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_turn")))).select(*docs.columns))
+    row = F.struct(F.col(key).alias("id"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("content"), F.col(source).alias("source"))
+    keyed = docs.select(F.struct(*docs.columns).alias("document"), row.alias("row_key"))
+    mixed = mix(docs.select(F.col(text).alias("text"), row.alias("row_key"), F.array(source).alias("sources")),
+                weights, share, repeats, seed, "text", "row_key", "sources")
+    turns = mixed.where("size > 0").groupBy("row_key").agg(
+        F.sort_array(F.collect_list((F.col("taken") / F.col("size")).cast("int"))).alias("turns"))
+    same = Window.partitionBy("row_key").orderBy(F.lit(0))
+    turn = F.get("turns", F.row_number().over(same) - 1)
+    return (keyed.join(turns, "row_key").withColumn("turn", turn).where("turn > 0")
+            .select("document", F.explode(F.sequence(F.lit(1), F.col("turn")))).select("document.*"))

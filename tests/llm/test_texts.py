@@ -122,7 +122,7 @@ def test_fingerprints_estimate_likeness(spark, odd_docs):
 
 def test_targets_and_flow():
     assert mixing.share_out({"a": 10, "b": 100, None: 90}, {"a": 3, "b": 1, None: 2}, 1.5, 2) == pytest.approx(
-        {"a": 20, "b": 280 / 3, None: 560 / 3 if 560 / 3 <= 180 else 180}, rel=0.08)
+        {"a": 20, "b": 100, None: 180})
     # Both sources want 10 words; the shared documents serve b, so that nothing is taken twice.
     patterns = {'["a"]': 10, '["a","b"]': 10}
     assert mixing.route(patterns, {"a": 10, "b": 10}, 2) == patterns
@@ -142,6 +142,38 @@ def test_mix_meets_its_targets(spark, odd_docs):
     assert mixing.take_mix(docs.limit(0), [1]).count() == 0
 
 
+def test_mix_passes_over_documents_that_do_not_fit(spark):
+    rng = random.Random(3)
+    # In every source one made-up document holds a third of all words.
+    docs = [(i, "w " * (9000 if i < 3 else rng.randrange(20, 100)), f"s{i % 3}") for i in range(900)]
+    docs = spark.createDataFrame(docs, "doc_id bigint, text string, source string").repartition(5)
+    for seed in range(3):
+        mixed = mixing.mix(docs.withColumn("sources", F.array("source")), [3, 1, 2], seed=seed)
+        for row in mixed.groupBy("pattern").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect():
+            assert abs(row.taken - row.target) <= 0.01 * row.target
+        assert mixed.where("taken > 2 * size").count() == 0
+
+
+def test_repeated_rows_are_taken_each_on_its_own(spark):
+    docs = spark.createDataFrame([(1, "a b c", "s")] * 40, "doc_id bigint, text string, source string")
+    assert mixing.take_mix(docs, [1], share=1.5).count() == 60
+
+
+def test_stages_keep_clashing_columns(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    names = ["id", "chosen_print", "kept", "spans", "n_removed", "n_bytes", "n_spans", "i", "c", "s", "component", "component_id", "fingerprint",
+             "row", "document", "size", "pattern", "target", "taken", "hash", "turn", "score", "label", "ids", "found", "sources"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").limit(60)
+    docs = docs.select("*", *(F.concat(F.lit(f"{name} "), F.col("doc_id")).alias(name) for name in names if name not in docs.columns))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, folder)
+        assert found.columns == docs.columns, name
+        changed = [F.col(n) != F.concat(F.lit(f"{n} "), F.col("doc_id")) for n in names if n not in ("component",)]
+        assert found.where(F.greatest(*(c.cast("int") for c in changed)) > 0).count() == 0, name
+    tokens = corpus_pipeline.encode_texts(spark, docs.drop("ids"), folder)
+    assert tokens.where("n_tokens != size(ids)").count() == 0
+
+
 def test_pipeline_on_odd_tables(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
