@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
+WHITE_SPACE = " \t\n\x0b\f\r"
 #: A power of two; the top bits of a shingle's hash name its bin.
 BINS = 128
 BIN_BITS = 7
@@ -49,7 +50,7 @@ def add_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprin
     counts. Null counts as empty, and an empty text is one shingle of no words:
     it equals other empty texts only.
     """
-    words = F.split(F.trim(F.coalesce(text, F.lit(""))), r"\s+")
+    words = F.split(F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE)), r"\s+")
     staged = docs.withColumn("_words", words)
     staged = staged.withColumn("_hashes", F.sort_array(shingle_hashes(F.col("_words")))).drop("_words")
     staged = staged.withColumn("_minima", F.filter("_hashes", lambda h, i: (i == 0) | (
