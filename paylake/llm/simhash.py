@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylake.llm.groups import connected_components, merge_links, tile_pairs
@@ -61,31 +61,36 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4, te
     when the least id is taken, and null is returned only if no id is known.
     """
     prints = materialize(docs.select(F.col(id_column), simhash_column(text, shingle_words).alias("fingerprint")))
+    return prints.join(_groups(prints, radius, id_column), "fingerprint").select(id_column, "fingerprint", "component", "component_id")
+
+
+def _groups(prints: DataFrame, radius: int, id_column: str) -> DataFrame:
+    """(fingerprint, component, component_id) of every distinct fingerprint."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(id_column).alias("least_id")))
     component = connected_components(close_fingerprints(distinct.select("fingerprint"), radius))
     named = (distinct.join(component, distinct.fingerprint == component.node, "left")
              .select("fingerprint", "least_id", F.coalesce("component", "fingerprint").alias("component")))
     named = materialize(named)
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    groups = named.join(least, "component").select("fingerprint", "component", "component_id")
-    return prints.join(groups, "fingerprint").select(id_column, "fingerprint", "component", "component_id")
+    return named.join(least, "component").select("fingerprint", "component", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, radius: int = 4, text: str = "text",
                      id_column: str = "doc_id") -> DataFrame:
     """The documents that stand for their near-duplicate groups, with their columns.
 
-    Of each group stays the document with the least id, one row of it if rows
-    repeat; a document without an id stays only if none in its group has one.
+    Of each group stays the document with the least id, the shortest one if
+    several have it, and one row of it if rows repeat; a document without an id
+    stays only if none in its group has one. Columns of any name are kept as they
+    are. Fingerprints are written once, beside the documents.
     """
-    groups = near_duplicates(docs, shingle_words, radius, text, id_column)
-    no_id = F.col(id_column).isNull()
-    chosen = (groups.groupBy("component").agg(F.min(F.struct(no_id.alias("no_id"), F.col(id_column).alias("id"), "fingerprint"))
-                                              .alias("chosen")).select("chosen.id", F.col("chosen.fingerprint").alias("chosen_print")))
-    marked = docs.withColumn("_print", simhash_column(text, shingle_words))
-    kept = marked.join(chosen, marked[id_column].eqNullSafe(chosen["id"]) & (marked["_print"] == chosen["chosen_print"]))
-    repeated = Window.partitionBy("id", "chosen_print").orderBy(F.length(text))
-    return kept.withColumn("_row", F.row_number().over(repeated)).where("_row = 1").select(*docs.columns)
+    marked = materialize(docs.select(
+        F.struct(*docs.columns).alias("document"), F.col(id_column).alias("id"), F.length(text).alias("size"),
+        simhash_column(text, shingle_words).alias("fingerprint"), F.monotonically_increasing_id().alias("row")))
+    rows = marked.select("id", "size", "fingerprint", "row")
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "size", "row")).alias("first")
+    chosen = rows.join(_groups(rows, radius, "id"), "fingerprint").groupBy("component").agg(first).select("first.row")
+    return marked.join(chosen, "row", "left_semi").select("document.*")
 
 
 def close_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
