@@ -21,7 +21,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop documents that the factorisation machine, fitted to all labels, finds more likely poor."""
     use_small_batches(spark)
     machine = quality.fit_quality(docs, read_table(spark, sf_dir, "labels"))
-    return docs.withColumn("_score", quality.quality_score(machine)).where("_score >= 0.5").select(*docs.columns)
+    return docs.where(quality.quality_score(machine) >= 0.5)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,10 +36,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A character that loses some of its bytes goes whole. Null texts stay null.
     """
     use_small_batches(spark)
-    cut = repeats.remove_repeats(docs, length=50, characters=True)
+    rest = F.struct(*(c for c in docs.columns if c != "text")).alias("document")
+    cut = repeats.remove_repeats(docs.select("doc_id", "text", rest), length=50, characters=True)
     left = F.make_valid_utf8(F.col("kept").cast("string"))
     text = F.when(F.col("n_removed") > 0, left).otherwise(F.col("text"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    cut = cut.select("document", text.alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return cut.select(*(new.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ LAST_ID = (1 << 63) - 1
 #: A long passage is found by short strings in it of so many bytes.
 ANCHOR = 16
 SHARD_BYTES = 2_000_000
+#: A suffix array covers so much of a shard at once; it takes about a hundred bytes for each.
+ARRAY_BYTES = 1 << 20
 ROWS_AT_ONCE = 200_000
 SPANS = "doc bigint, tag bigint, start bigint, end bigint"
 
@@ -87,7 +89,7 @@ def repeated_spans(keyed: DataFrame, length: int = 50) -> DataFrame:
     def _batch(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*held)],
                                           ["anchor", "around", "doc", "tag", "at"])
-    found = keyed.select("_id", "_tag", F.col("_text").cast("binary").alias("_text")).mapInArrow(
+    found = keyed.select("_id", "_tag", F.coalesce("_text", F.lit("")).cast("binary").alias("_text")).mapInArrow(
         anchors, "anchor bigint, around bigint, doc bigint, tag bigint, at bigint")
     by_anchor = Window.partitionBy("anchor")
     judged = (found.repartition("anchor")
@@ -105,11 +107,12 @@ def repeated_spans(keyed: DataFrame, length: int = 50) -> DataFrame:
 
 
 def _keyed(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """Adds ``_id``, ``_text`` and ``_tag``, which tells texts apart where several documents have one id."""
-    content, own_id = F.coalesce(text, F.lit("")), F.coalesce(F.col(key).cast("bigint"), F.lit(LAST_ID))
+    """The documents as a struct without their text, with ``_id``, ``_text`` and ``_tag``, which tells texts of one id apart."""
+    own_id = F.coalesce(F.col(key).cast("bigint"), F.lit(LAST_ID))
     unique = docs.groupBy(own_id.alias("_id")).count().where("count > 1").isEmpty()
-    tag = F.lit(0).cast("bigint") if unique else F.xxhash64(content)
-    return docs.select("*", own_id.alias("_id"), content.alias("_text"), tag.alias("_tag"))
+    tag = F.lit(0).cast("bigint") if unique else F.xxhash64(F.coalesce(text, F.lit("")))
+    rest = F.struct(F.lit(None).cast("int").alias("_"), *(c for c in docs.columns if c != text))
+    return docs.select(rest.alias("_rest"), own_id.alias("_id"), F.col(text).alias("_text"), tag.alias("_tag"))
 
 
 def _shared_parts(keyed: DataFrame, places: DataFrame, length: int) -> DataFrame:
@@ -144,12 +147,25 @@ def _shared_parts(keyed: DataFrame, places: DataFrame, length: int) -> DataFrame
     shards = max(1, math.ceil((total or 0) / SHARD_BYTES))
 
     def compare(shard: pd.DataFrame) -> pd.DataFrame:
-        return _repeats_in_shard(shard, length)[0]
-    small = shared.where("parts = 1").select("doc", "tag", "start", "piece", F.pmod("side", F.lit(shards)).alias("shard"))
+        return pd.concat([_repeats_in_shard(part, length)[0] for part in _split(shard, ARRAY_BYTES)])
+    small = shared.where("parts = 1").select("doc", "tag", "start", "piece", "side", F.pmod("side", F.lit(shards)).alias("shard"))
     found = small.groupBy("shard").applyInPandas(compare, SPANS)
     return found.union(_across_parts(shared.where("parts > 1"), length)) if (parts or 0) > 1 else found
 
 
+def _split(shard: pd.DataFrame, limit: int) -> list[pd.DataFrame]:
+    """The shard in parts of about ``limit`` bytes; pieces of one side stay together."""
+    shard = shard.sort_values("side", kind="stable")
+    side, total = shard["side"].to_numpy(), np.cumsum(shard["piece"].map(len).to_numpy())
+    first = np.flatnonzero(np.append(True, side[1:] != side[:-1])).tolist()
+    opens, filled = [0], 0
+    for at, end in zip(first, [*first[1:], len(shard)]):
+        if total[end - 1] - filled > limit and at:
+            opens.append(at)
+            filled = total[at - 1]
+    return [shard.iloc[a:b] for a, b in zip(opens, [*opens[1:], len(shard)])]
+
+
 def _across_parts(pieces: DataFrame, length: int) -> DataFrame:
     """The same for sides with too many pieces for one suffix array.
 
@@ -225,7 +241,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
     judged on the texts as given. The document with the smallest id so keeps a
     passage. Repeats within one document stay, and so do those between documents
     of one id. Null texts are empty; a null id comes after all others. With
-    ``characters``, a character that loses some of its bytes goes whole.
+    ``characters``, a character that loses some of its bytes goes whole. Columns
+    that have one of the new names already are replaced. A very long text is held
+    whole, with some eighty bytes for each of its bytes while anchors are sought.
     """
     @F.pandas_udf("kept binary, n_spans bigint")
     def apply(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -233,7 +251,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", key: s
         return pd.DataFrame(found, columns=["kept", "n_spans"])
     keyed = _keyed(docs, text, key)
     joined = keyed.join(repeated_spans(keyed, length), ["_id", "_tag"], "left")
-    result = joined.withColumn("_cut", apply(F.col("_text").cast("binary"), "spans"))
-    n_bytes = F.octet_length("_text").cast("bigint")
-    return result.select(*(F.col(c) for c in docs.columns), F.col("_cut.kept").alias("kept"), n_bytes.alias("n_bytes"),
-                         (n_bytes - F.octet_length("_cut.kept")).alias("n_removed"), F.col("_cut.n_spans").alias("n_spans"))
+    found = joined.withColumn("_cut", apply(F.coalesce("_text", F.lit("")).cast("binary"), "spans"))
+    n_bytes = F.coalesce(F.octet_length("_text"), F.lit(0)).cast("bigint")
+    added = {"kept": F.col("_cut.kept"), "n_bytes": n_bytes, "n_removed": n_bytes - F.octet_length("_cut.kept"), "n_spans": F.col("_cut.n_spans")}
+    return found.select(*((F.col("_text") if c == text else F.col("_rest")[c]).alias(c) for c in docs.columns if c not in added),
+                        *(value.alias(name) for name, value in added.items()))

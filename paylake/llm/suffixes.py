@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
+#: Texts are shards of bounded size, so 32 bits hold any position.
+POSITION = np.int32
+
 
 def words_at(text: np.ndarray) -> np.ndarray:
     """The eight bytes from each position as one number; the text is read as if zeros followed."""
@@ -30,8 +33,8 @@ def induce(text: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """
     buckets = range(int(text.max()) + 1)
     first = text[seeds]
-    larger = _pass(text, buckets, {c: [seeds[first == c]] for c in np.unique(first).tolist()}, np.array([len(text) - 1]))
-    smaller = _pass(text, reversed(buckets), {c: [larger[c][::-1]] for c in buckets}, np.array([], np.int64))
+    larger = _pass(text, buckets, {c: [seeds[first == c]] for c in np.unique(first).tolist()}, np.array([len(text) - 1], POSITION))
+    smaller = _pass(text, reversed(buckets), {c: [larger[c][::-1]] for c in buckets}, np.array([], POSITION))
     return np.concatenate([part for c in buckets for part in (larger[c], smaller[c][::-1])])
 
 
@@ -43,7 +46,7 @@ def _pass(text: np.ndarray, buckets, known: dict[int, list[np.ndarray]], start:
     done, passed = {}, np.zeros(256, bool)
     for c in buckets:
         parts, chunk = incoming.pop(c, []), None
-        chunk = np.concatenate(parts) if parts else np.array([], np.int64)
+        chunk = np.concatenate(parts) if parts else np.array([], POSITION)
         received = [chunk]
         while len(chunk):
             chunk = chunk[chunk > 0] - 1
@@ -87,9 +90,9 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     each turn. All other suffixes are induced from these.
     """
     if len(text) < 2:
-        return np.arange(len(text))
+        return np.arange(len(text), dtype=POSITION)
     rising = smaller_than_next(text)
-    leftmost = np.flatnonzero(rising[1:] & ~rising[:-1]) + 1
+    leftmost = np.flatnonzero(rising[1:] & ~rising[:-1]).astype(POSITION) + POSITION(1)
     if len(leftmost) > 1:
         is_leftmost = np.zeros(len(text), bool)
         is_leftmost[leftmost] = True
@@ -113,9 +116,9 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
     """For each position, how many bytes its suffix shares with the one before it in order, up to ``limit``."""
-    words, before = words_at(text), np.full(len(text), -1)
+    words, before = words_at(text), np.full(len(text), -1, POSITION)
     before[order[1:]] = order[:-1]
-    shared, open_ = np.zeros(len(text), np.int64), np.flatnonzero(before >= 0)
+    shared, open_ = np.zeros(len(text), POSITION), np.flatnonzero(before >= 0).astype(POSITION)
     for at in range(0, limit, 8):
         a, b = open_ + at, before[open_] + at
         inside = (a < len(text)) & (b < len(text))
@@ -124,4 +127,4 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
         equal = np.where(differ == 0, 8, np.bitwise_count((differ & -differ) - np.uint64(1)) >> 3)
         shared[open_] += equal
         open_ = open_[equal == 8]
-    return np.minimum(np.minimum(shared, limit), len(text) - np.maximum(np.arange(len(text)), before))
+    return np.minimum(np.minimum(shared, limit), len(text) - np.maximum(np.arange(len(text), dtype=POSITION), before))
