@@ -7,134 +7,159 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.llm.samples import sample_per_label
 
-#: Bytes are folded into so many symbols: letters without case, a class each for
-#: spaces, digits and punctuation, and the low bits of bytes beyond ASCII.
-SYMBOLS = 64
+#: Bytes of context that a byte is predicted from, at most.
 ORDER = 3
+#: A text starts as if spaces stood before it.
+START = b" " * ORDER
 #: Documents of a language that its context tree is fitted to, at most about.
 FIT_DOCUMENTS = 3000
-#: Contexts of full length that were seen less often are left to the next shorter one.
+#: Contexts that were seen less often are left to the next shorter one.
 LEAST_SEEN = 8
-BYTES_AT_ONCE = 1 << 18
+BYTES_AT_ONCE = 1 << 20
 UNKNOWN = "und"
 
 
-def _symbol_of_byte() -> np.ndarray:
-    symbols = np.full(256, 2, np.uint8)
-    symbols[[9, 10, 11, 12, 13, 32]] = 0
-    symbols[48:58] = 1
-    for letter in range(26):
-        symbols[[65 + letter, 97 + letter]] = 3 + letter
-    symbols[0xC0:0xC4], symbols[0xC4:0xE0], symbols[0xE0:] = 29, 30, 31
-    symbols[0x80:0xC0] = 32 + (np.arange(64) & 31)
-    return symbols
+def grams_of(part: bytes) -> np.ndarray:
+    """Every byte after the first ``ORDER`` ones, with its context, as one number."""
+    return np.ndarray(max(0, len(part) - ORDER), ">u4", part, strides=(1,)).astype(np.uint32)
 
 
-SYMBOL_OF_BYTE = _symbol_of_byte()
+def split_texts(texts: list[str]) -> Iterator[list[tuple[int, bytes]]]:
+    """Groups of (number of the text, part of it after its context) of bounded size."""
+    held, size = [], 0
+    for number, text in enumerate(texts):
+        data = START + text.encode()
+        for at in range(0, len(data) - ORDER, BYTES_AT_ONCE):
+            held.append((number, data[at:at + BYTES_AT_ONCE + ORDER]))
+            size += len(held[-1][1])
+            if size >= BYTES_AT_ONCE:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
 
 
-def symbols_of(text: str) -> np.ndarray:
-    return SYMBOL_OF_BYTE[np.frombuffer(text.encode(), np.uint8)]
-
-
-def contexts_of(symbols: np.ndarray) -> np.ndarray:
-    """The ``ORDER`` symbols before each position as one number; a text starts after spaces."""
-    padded = np.concatenate([np.zeros(ORDER, np.int64), symbols])
-    return sum(padded[ORDER - k:len(padded) - k] * SYMBOLS ** (k - 1) for k in range(1, ORDER + 1))
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``wanted`` in the sorted ``keys``, and whether they are there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
 
 
 @dataclass(frozen=True)
-class ContextTrees:
-    """Frozen statistics of all languages.
+class ContextTree:
+    """Frozen statistics of one language, by length of the context.
 
-    ``node`` maps the last three symbols to the longest context kept;
-    ``bits[node * SYMBOLS + symbol]`` holds the exact code length of the symbol
-    there, for each language, escapes included.
+    ``grams[k]`` are the bytes seen after contexts of k bytes, sorted, and
+    ``bits[k]`` their code lengths there; ``contexts[k]`` are these contexts and
+    ``escapes[k]`` the bits that it takes to leave them for the next shorter one.
     """
+    grams: list[np.ndarray]
+    bits: list[np.ndarray]
+    contexts: list[np.ndarray]
+    escapes: list[np.ndarray]
+
+    def code_lengths(self, grams: np.ndarray) -> np.ndarray:
+        """Exact bits for the last byte of each gram after the bytes before it."""
+        bits, left = np.zeros(len(grams)), np.arange(len(grams))
+        for length in range(ORDER, -1, -1):
+            gram = grams[left] & np.uint32((1 << 8 * (length + 1)) - 1)
+            at, seen = _find(self.grams[length], gram)
+            bits[left[seen]] += self.bits[length][at[seen]]
+            left, gram = left[~seen], gram[~seen]
+            at, known = _find(self.contexts[length], gram >> np.uint32(8))
+            bits[left[known]] += self.escapes[length][at[known]]
+        bits[left] += 8  # a byte never seen: one of 256
+        return bits
+
+
+@dataclass(frozen=True)
+class LanguageModels:
     languages: list[str]
-    node: np.ndarray
-    bits: np.ndarray
-
-    def code_lengths(self, text: str) -> np.ndarray:
-        """Bits that each language's model needs for the whole text."""
-        symbols = symbols_of(text)
-        total, context = np.zeros(len(self.languages)), contexts_of(symbols)
-        for at in range(0, len(symbols), BYTES_AT_ONCE):
-            rows = self.node[context[at:at + BYTES_AT_ONCE]] * SYMBOLS + symbols[at:at + BYTES_AT_ONCE]
-            total += self.bits.take(rows, axis=0).sum(axis=0, dtype=np.float64)
+    trees: list[ContextTree]
+
+    def code_lengths(self, texts: list[str]) -> np.ndarray:
+        """Bits that each language (column) needs for each whole text (row)."""
+        total = np.zeros((len(texts), len(self.trees)))
+        for parts in split_texts(texts):
+            grams = [grams_of(part) for _, part in parts]
+            kinds, kind = np.unique(np.concatenate(grams), return_inverse=True)
+            starts = np.cumsum([0, *map(len, grams[:-1])])
+            numbers = [number for number, _ in parts]
+            for i, tree in enumerate(self.trees):
+                np.add.at(total[:, i], numbers, np.add.reduceat(tree.code_lengths(kinds)[kind], starts))
         return total
 
 
-def _chances(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Chances of the next symbol in contexts with ``counts[..., symbol]``.
+def build_tree(stats: pd.DataFrame) -> ContextTree:
+    """The tree of one language from its rows of ``context_statistics``."""
+    levels = [stats[stats["length"] == length].sort_values("gram") for length in range(ORDER + 1)]
+    firsts = [level.drop_duplicates("context") for level in levels]
+    return ContextTree([level["gram"].to_numpy(np.uint32) for level in levels], [level["bits"].to_numpy(np.float32) for level in levels],
+                       [first["context"].to_numpy(np.uint32) for first in firsts], [first["escape"].to_numpy(np.float32) for first in firsts])
+
+
+def context_statistics(counts: DataFrame) -> DataFrame:
+    """(lang, length, context, gram, bits, escape) from how often (``seen``) each language has each gram.
 
-    Of n symbols seen, d of them different, an escape to the shorter context has
-    chance d / (n + d) and a symbol seen c times has c / (n + d).
+    Of n bytes seen after a context, d of them different, a byte seen c times has
+    chance c / (n + d) and an escape to the shorter context d / (n + d). Contexts
+    seen less than ``LEAST_SEEN`` times are left out, so a language has few rows.
     """
-    n, d = counts.sum(-1, keepdims=True), (counts > 0).sum(-1, keepdims=True)
-    seen = np.maximum(n + d, 1)
-    return np.where(counts > 0, counts / seen, np.where(n > 0, d / seen, 1.0) * shorter)
-
-
-def build_trees(languages: list[str], counts: list[np.ndarray]) -> ContextTrees:
-    """Freeze the statistics: ``counts[i]`` has rows (context and symbol as one number, times seen)."""
-    full = [np.bincount(c[:, 0], c[:, 1], SYMBOLS ** (ORDER + 1)).reshape(-1, SYMBOLS) for c in counts]
-    kept = np.flatnonzero(sum(f.sum(1) for f in full) >= LEAST_SEEN)
-    node = np.arange(SYMBOLS ** ORDER, dtype=np.int32) % SYMBOLS ** 2
-    node[kept] = SYMBOLS ** 2 + np.arange(len(kept), dtype=np.int32)
-    bits = np.empty((SYMBOLS ** 2 + len(kept), SYMBOLS, len(languages)), np.float32)
-    for i, longest in enumerate(full):
-        chances = np.full(SYMBOLS, 1 / SYMBOLS)
-        for order in range(ORDER):
-            shorter = longest.reshape(-1, SYMBOLS ** order, SYMBOLS).sum(0)
-            chances = _chances(shorter, np.tile(chances.reshape(-1, SYMBOLS), (SYMBOLS if order else 1, 1)))
-        bits[:SYMBOLS ** 2, :, i] = -np.log2(chances)
-        bits[SYMBOLS ** 2:, :, i] = -np.log2(_chances(longest[kept], chances[kept % SYMBOLS ** 2]))
-    return ContextTrees(languages, node, bits.reshape(len(bits) * SYMBOLS, len(languages)))
-
-
-def fit_trees(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> ContextTrees:
-    """Count contexts over a bounded sample of each language's documents.
-
-    Rows without text or language teach nothing. The counts are summed by Spark;
-    their number is bounded by the number of contexts.
+    size = F.pow(F.lit(256), F.col("length") + 1).cast("bigint")
+    by_length = (counts.select("lang", "gram", "seen", F.explode(F.sequence(F.lit(0), F.lit(ORDER))).alias("length"))
+                 .groupBy("lang", "length", F.pmod("gram", size).alias("gram")).agg(F.sum("seen").alias("seen"))
+                 .withColumn("context", F.shiftright("gram", 8)))
+    after = Window.partitionBy("lang", "length", "context")
+    counted = by_length.withColumn("n", F.sum("seen").over(after)).withColumn("d", F.count("*").over(after))
+    every = F.col("n") + F.col("d")
+    return counted.where((F.col("n") >= LEAST_SEEN) | (F.col("length") == 0)).select(
+        "lang", "length", "context", "gram", F.log2(every / F.col("seen")).alias("bits"), F.log2(every / F.col("d")).alias("escape"))
+
+
+def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> LanguageModels:
+    """Fit a context tree to a bounded sample of each language's documents.
+
+    Rows without text or language teach nothing. Spark counts the contexts and
+    computes code lengths; the driver gets the contexts kept, which are some
+    megabytes for a language.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for language, texts in batch.groupby("lang")["text"]:
-                grams = [contexts_of(s) * SYMBOLS + s for s in map(symbols_of, texts)]
-                gram, seen = np.unique(np.concatenate(grams), return_counts=True)
-                yield pd.DataFrame({"lang": language, "gram": gram, "seen": seen})
+                for parts in split_texts(texts.tolist()):
+                    gram, seen = np.unique(np.concatenate([grams_of(part) for _, part in parts]), return_counts=True)
+                    yield pd.DataFrame({"lang": language, "gram": gram.astype(np.int64), "seen": seen})
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(key).alias("key"))
     sample = sample_per_label(known.where("text is not null"), "lang", "key", FIT_DOCUMENTS)
     counts = (sample.select("lang", "text").mapInPandas(count, "lang string, gram bigint, seen bigint")
-              .groupBy("lang", "gram").agg(F.sum("seen").alias("seen")).toPandas())
-    by_language = {str(k): g[["gram", "seen"]].to_numpy() for k, g in counts.groupby("lang")}
-    languages = sorted(by_language)
-    return build_trees(languages, [by_language[k] for k in languages])
+              .groupBy("lang", "gram").agg(F.sum("seen").alias("seen")))
+    trees = {str(language): build_tree(stats) for language, stats in context_statistics(counts).toPandas().groupby("lang")}
+    return LanguageModels(sorted(trees), [trees[language] for language in sorted(trees)])
 
 
-def predict_language(text: str, trees: ContextTrees) -> Column:
+def predict_language(text: str, models: LanguageModels) -> Column:
     """struct(lang_pred, score) for a text column.
 
     The language with the shortest code wins, the first in order on a tie; the
     score is its share of the chances of all languages. Texts that are null or
     have no letter, and any text if no language was learned, give ``und`` and 0.
+    A very long text is scored in parts, so it takes little more than its own size.
     """
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        found = []
-        for value in texts:
-            if value is None or not trees.languages:
-                found.append((UNKNOWN, 0.0))
-                continue
-            lengths = trees.code_lengths(value)
-            best = int(lengths.argmin())
-            found.append((trees.languages[best], 1 / np.exp2(np.maximum(lengths[best] - lengths, -1000)).sum()))
-        return pd.DataFrame(found, columns=["lang_pred", "score"])
+        found = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0}, index=texts.index)
+        asked = texts.notna().to_numpy()
+        if models.languages and asked.any():
+            bits = models.code_lengths(texts[asked].tolist())
+            least = bits.min(axis=1, keepdims=True)
+            found.loc[asked, "lang_pred"] = np.array(models.languages, object)[bits.argmin(axis=1)]
+            found.loc[asked, "score"] = 1 / np.exp2(np.maximum(least - bits, -1000)).sum(axis=1)
+        return found
     return predict(F.when(F.col(text).rlike(r"\p{L}"), F.col(text)))

@@ -54,9 +54,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document; those of fold 2 are never learned from."""
     docs = documents(spark, data_dir)
-    trees = langid.fit_trees(docs.where(_fold("doc_id", 4) != 2))
+    models = langid.fit_languages(docs.where(_fold("doc_id", 4) != 2))
     return docs.select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"),
-                       langid.predict_language("text", trees).alias("found")).select("doc_id", "held_out", "found.*")
+                       langid.predict_language("text", models).alias("found")).select("doc_id", "held_out", "found.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 import hashlib
 import io
 import json
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -72,20 +74,48 @@ def test_wrapped_licence_notices(spark):
     assert found[len(texts)] == ("", 0.0)
 
 
-def test_code_lengths_are_exact():
-    counts = [np.array([[g, 3] for g in range(0, 4000, 7)]), np.array([[g, 1] for g in range(0, 4000, 3)])]
-    trees = langid.build_trees(["a", "b"], counts)
-    chances = np.exp2(-trees.bits.reshape(-1, langid.SYMBOLS, 2)).sum(axis=1)
-    assert (chances <= 1 + 1e-4).all() and (chances > 0).all()
+def plain_code_length(text, learned):
+    """Bits for the text by the rules of partial matching, byte by byte from the learned texts alone."""
+    after = {}
+    for data in (langid.START + t.encode() for t in learned):
+        for i in range(langid.ORDER, len(data)):
+            for length in range(langid.ORDER + 1):
+                after.setdefault(data[i - length:i], Counter())[data[i]] += 1
+    bits, data = 0.0, langid.START + text.encode()
+    for i in range(langid.ORDER, len(data)):
+        for length in range(langid.ORDER, -1, -1):
+            seen = after.get(data[i - length:i], Counter())
+            if sum(seen.values()) < langid.LEAST_SEEN and length:
+                continue
+            every = sum(seen.values()) + len(seen)
+            if data[i] in seen:
+                bits += math.log2(every / seen[data[i]])
+                break
+            bits += math.log2(every / len(seen))
+        else:
+            bits += 8
+    return bits
+
+
+def test_code_lengths_equal_a_plain_reading(spark, monkeypatch):
+    # Made-up sentences; the two Slavic ones differ in letters whose first bytes are equal.
+    learned = {"cs": ["ťuká ťuká na dveře " * 4, "dveře"], "pl": ["mąż bądzie w domu " * 5]}
+    rows = [(i, text, lang) for i, (lang, texts) in enumerate(learned.items()) for text in texts]
+    models = langid.fit_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    asked = ["", "mąż ťuká", "x", "\U0001f600 dveře " * 50, "na domu"]
+    plain = [[plain_code_length(text, learned[lang]) for lang in models.languages] for text in asked]
+    assert models.languages == ["cs", "pl"] and np.allclose(models.code_lengths(asked), plain, rtol=1e-5)
+    monkeypatch.setattr(langid, "BYTES_AT_ONCE", 7)  # long texts are read in parts
+    assert np.allclose(models.code_lengths(asked), plain, rtol=1e-5)
 
 
 def test_language_of_odd_documents(spark, odd_docs):
     # Made-up sentences, a few for each language.
     rows = [(i, t * 5, lang) for i, (t, lang) in enumerate([("the cat and the dog ", "en"), ("der hund und die katze ", "de")] * 5)]
-    trees = langid.fit_trees(spark.createDataFrame([*rows, (99, None, "en"), (98, "x", None)], "doc_id bigint, text string, lang string"))
+    models = langid.fit_languages(spark.createDataFrame([*rows, (99, None, "en"), (98, "x", None)], "doc_id bigint, text string, lang string"))
     ask = spark.createDataFrame([("the dog",), ("die katze",), (None,), ("12 !",)], "text string")
-    assert [r.f.lang_pred for r in ask.select(langid.predict_language("text", trees).alias("f")).collect()] == ["en", "de", "und", "und"]
-    nothing = langid.fit_trees(odd_docs.limit(0))
+    assert [r.f.lang_pred for r in ask.select(langid.predict_language("text", models).alias("f")).collect()] == ["en", "de", "und", "und"]
+    nothing = langid.fit_languages(odd_docs.limit(0))
     assert {r.f.lang_pred for r in odd_docs.select(langid.predict_language("text", nothing).alias("f")).collect()} == {"und"}
 
 
