@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.llm.suffixes import common_prefixes, suffix_array, words_at
@@ -118,25 +118,27 @@ def _keyed(docs: DataFrame, text: str, key: str) -> DataFrame:
 def _shared_parts(keyed: DataFrame, places: DataFrame, length: int) -> DataFrame:
     """(doc, tag, start, end) of strings around different places that start in a smaller document too.
 
-    A string of ``length`` bytes reaches at least half of the way beyond its
-    anchor on one side. So only places that agree that far to the left, or that
-    far to the right, are put into one shard, however common their anchor is.
+    Strings that begin far before their anchor share at least the half of it to the
+    left, the others that to the right. Only places that agree that far are put into
+    one shard, however common their anchor is, with the bytes such strings can reach.
     """
     reach = length - ANCHOR
     half = (reach + 1) // 2
     grouped = places.groupBy("doc", "tag").agg(F.collect_set("at").alias("places"))
     joined = keyed.select("_id", "_tag", F.col("_text").cast("binary").alias("_text")).join(
         grouped, (F.col("_id") == F.col("doc")) & (F.col("_tag") == F.col("tag")))
-    at = F.col("at").cast("int")
-    start = F.greatest(at - reach, F.lit(0))
-    piece = F.substring("_text", start + 1, at + length - start)
-    pieces = joined.select("doc", "tag", "_text", F.explode("places").alias("at")).select(
-        "doc", "tag", start.cast("bigint").alias("start"), piece.alias("piece"), (at - start).alias("before"))
-    sides = F.array(
-        F.when(F.col("before") >= half, F.xxhash64(F.lit("left"), F.substring("piece", F.col("before") - half + 1, F.lit(half + ANCHOR)))),
-        F.when(F.octet_length("piece") - F.col("before") >= ANCHOR + half,
-               F.xxhash64(F.lit("right"), F.substring("piece", F.col("before") + 1, F.lit(ANCHOR + half)))))
-    sided = pieces.select("doc", "tag", "start", "piece", "before", F.explode(F.array_compact(sides)).alias("side"))
+    at, size = F.col("at").cast("int"), F.octet_length("_text")
+
+    def piece(least: int, most: int) -> Column:
+        """What strings that begin ``least`` to ``most`` bytes before the anchor can reach; ``side`` is what all share."""
+        start, end = F.greatest(at - most, F.lit(0)), F.least(at - least + length, size)
+        common = F.substring("_text", at - least + 1, F.lit(least + length - most))
+        return F.when((at >= least) & (size - at >= length - most) & (end - start >= length), F.struct(
+            start.cast("bigint").alias("start"), F.substring("_text", start + 1, end - start).alias("piece"),
+            (at - start).alias("before"), F.xxhash64(F.lit(least), common).alias("side")))
+    sides = [piece(least, most) for least, most in ((half, reach), (0, half - 1)) if least <= most]
+    sided = joined.select("doc", "tag", "_text", F.explode("places").alias("at")).select(
+        "doc", "tag", F.inline(F.array_compact(F.array(*sides))))
     by_side = Window.partitionBy("side")
     size = F.octet_length("piece")
     shared = (sided.withColumn("first", F.min("doc").over(by_side)).withColumn("last", F.max("doc").over(by_side))
@@ -184,6 +186,8 @@ def _across_parts(pieces: DataFrame, length: int) -> DataFrame:
 def _repeats_in_shard(shard: pd.DataFrame, length: int, firsts: bool = False) -> tuple[pd.DataFrame, pd.DataFrame | None]:
     """Spans of strings that a smaller document in the shard has too, and on demand
     the strings around the pieces' anchors in the smallest document that has them."""
+    doc, first = shard["doc"], shard.groupby("piece")["doc"].transform("min")
+    copies, shard = shard[doc > first], shard[doc == first]  # equal pieces repeat whole
     sizes = shard["piece"].map(len).to_numpy()
     text = np.frombuffer(b"".join(shard["piece"]), np.uint8)
     row = np.repeat(np.arange(len(shard)), sizes)
@@ -204,12 +208,14 @@ def _repeats_in_shard(shard: pd.DataFrame, length: int, firsts: bool = False) ->
         start, rows = shard["start"].to_numpy(), row[begins]
         return pd.DataFrame({"doc": doc[rows], "tag": shard["tag"].to_numpy()[rows], "start": start[rows] + offset[begins],
                              "end": start[rows] + offset[ends] + length})
+    whole_copies = copies[["doc", "tag", "start"]].assign(end=copies["start"] + copies["piece"].map(len))
+    repeats = pd.concat([spans(begins, ends), whole_copies])
     if not firsts:
-        return spans(begins, ends), None
+        return repeats, None
     before = shard["before"].to_numpy()[row]
     at = np.flatnonzero(whole & ~later & (offset <= before) & (before + ANCHOR <= offset + length))
     joined = text.tobytes()
-    return spans(begins, ends), spans(at, at).assign(string=[joined[i:i + length] for i in at.tolist()])
+    return repeats, spans(at, at).assign(string=[joined[i:i + length] for i in at.tolist()])
 
 
 def _to_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
