@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.llm.suffixes import common_prefixes, suffix_array, words_at
@@ -74,21 +75,11 @@ def repeated_spans(keyed: DataFrame, length: int = 50) -> DataFrame:
     reach = length - ANCHOR
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held, rows = [], 0
-            for doc, tag, value in zip(*(batch.column(i) for i in range(3))):
+        def columns() -> Iterator[tuple]:
+            for doc, tag, value in _rows(batches):
                 at, hashes, around = find_anchors(value.as_py(), length)
-                held.append((hashes.view(np.int64), around.view(np.int64), np.full(len(at), doc.as_py()), np.full(len(at), tag.as_py()), at))
-                rows += len(at)
-                if rows > ROWS_AT_ONCE:
-                    yield _batch(held)
-                    held, rows = [], 0
-            if held:
-                yield _batch(held)
-
-    def _batch(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*held)],
-                                          ["anchor", "around", "doc", "tag", "at"])
+                yield hashes.view(np.int64), around.view(np.int64), np.full(len(at), doc.as_py()), np.full(len(at), tag.as_py()), at
+        return _in_batches(["anchor", "around", "doc", "tag", "at"], columns())
     found = keyed.select("_id", "_tag", F.coalesce("_text", F.lit("")).cast("binary").alias("_text")).mapInArrow(
         anchors, "anchor bigint, around bigint, doc bigint, tag bigint, at bigint")
     by_anchor = Window.partitionBy("anchor")
@@ -106,6 +97,43 @@ def repeated_spans(keyed: DataFrame, length: int = 50) -> DataFrame:
     return spans.select(F.col("doc").alias("_id"), F.col("tag").alias("_tag"), "spans")
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, ...]]:
+    for batch in batches:
+        yield from zip(*batch.columns)
+
+
+def _in_batches(names: list[str], parts: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Record batches of about ``ROWS_AT_ONCE`` rows from tuples of columns, numbers as arrays and bytes as lists."""
+    held, rows = [], 0
+
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(chain(*c)), pa.binary()) if isinstance(c[0], list) else
+                                           pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*held)], names)
+    for part in parts:
+        held.append(part)
+        rows += len(part[0])
+        if rows > ROWS_AT_ONCE:
+            yield batch()
+            held, rows = [], 0
+    if held:
+        yield batch()
+
+
+def _pieces_at(words: np.ndarray, at: np.ndarray, length: int, least: int, most: int) -> tuple[np.ndarray, ...]:
+    """What strings that begin ``least`` to ``most`` bytes before an anchor can reach, where there are any.
+
+    Start, bytes before the anchor, end, and a hash of the bytes that all these strings share.
+    """
+    size = len(words)
+    at = at[(at >= least) & (size - at >= length - most)]
+    start, end = np.maximum(at - most, 0), np.minimum(at - least + length, size)
+    whole = end - start >= length
+    at, start, end = at[whole], start[whole], end[whole]
+    last = least + length - most - 8
+    common = [words[at - least + k] for k in (*range(0, last, 8), last)]
+    return start, at - start, end, _mix(*common, np.full(len(at), least)).view(np.int64)
+
+
 def _keyed(docs: DataFrame, text: str, key: str) -> DataFrame:
     """The documents as a struct without their text, with ``_id``, ``_text`` and ``_tag``, which tells texts of one id apart."""
     own_id = F.coalesce(F.col(key).cast("bigint"), F.lit(LAST_ID))
@@ -127,18 +155,20 @@ def _shared_parts(keyed: DataFrame, places: DataFrame, length: int) -> DataFrame
     grouped = places.groupBy("doc", "tag").agg(F.collect_set("at").alias("places"))
     joined = keyed.select("_id", "_tag", F.col("_text").cast("binary").alias("_text")).join(
         grouped, (F.col("_id") == F.col("doc")) & (F.col("_tag") == F.col("tag")))
-    at, size = F.col("at").cast("int"), F.octet_length("_text")
-
-    def piece(least: int, most: int) -> Column:
-        """What strings that begin ``least`` to ``most`` bytes before the anchor can reach; ``side`` is what all share."""
-        start, end = F.greatest(at - most, F.lit(0)), F.least(at - least + length, size)
-        common = F.substring("_text", at - least + 1, F.lit(least + length - most))
-        return F.when((at >= least) & (size - at >= length - most) & (end - start >= length), F.struct(
-            start.cast("bigint").alias("start"), F.substring("_text", start + 1, end - start).alias("piece"),
-            (at - start).alias("before"), F.xxhash64(F.lit(least), common).alias("side")))
-    sides = [piece(least, most) for least, most in ((half, reach), (0, half - 1)) if least <= most]
-    sided = joined.select("doc", "tag", "_text", F.explode("places").alias("at")).select(
-        "doc", "tag", F.inline(F.array_compact(F.array(*sides))))
+    sides = [side for side in ((half, reach), (0, half - 1)) if side[0] <= side[1]]
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def columns() -> Iterator[tuple]:
+            for doc, tag, value, places in _rows(batches):
+                text, at = value.as_py(), places.values.to_numpy()
+                words = words_at(np.frombuffer(text, np.uint8))
+                for least, most in sides:
+                    start, before, end, side = _pieces_at(words, at, length, least, most)
+                    yield (np.full(len(start), doc.as_py()), np.full(len(start), tag.as_py()), start,
+                           [text[a:b] for a, b in zip(start.tolist(), end.tolist())], before, side)
+        return _in_batches(["doc", "tag", "start", "piece", "before", "side"], columns())
+    sided = joined.select("doc", "tag", "_text", "places").mapInArrow(
+        pieces, "doc bigint, tag bigint, start bigint, piece binary, before bigint, side bigint")
     by_side = Window.partitionBy("side")
     size = F.octet_length("piece")
     shared = (sided.withColumn("first", F.min("doc").over(by_side)).withColumn("last", F.max("doc").over(by_side))
