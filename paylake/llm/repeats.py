@@ -180,7 +180,7 @@ def _shared_parts(keyed: DataFrame, places: DataFrame, length: int) -> DataFrame
 
     def compare(shard: pd.DataFrame) -> pd.DataFrame:
         return pd.concat([_repeats_in_shard(part, length)[0] for part in _split(shard, ARRAY_BYTES)])
-    small = shared.where("parts = 1").select("doc", "tag", "start", "piece", "side", F.pmod("side", F.lit(shards)).alias("shard"))
+    small = shared.where("parts = 1").select("doc", "tag", "start", "piece", "before", "side", F.pmod("side", F.lit(shards)).alias("shard"))
     found = small.groupBy("shard").applyInPandas(compare, SPANS)
     return found.union(_across_parts(shared.where("parts > 1"), length)) if (parts or 0) > 1 else found
 
@@ -216,28 +216,32 @@ def _across_parts(pieces: DataFrame, length: int) -> DataFrame:
 def _repeats_in_shard(shard: pd.DataFrame, length: int, firsts: bool = False) -> tuple[pd.DataFrame, pd.DataFrame | None]:
     """Spans of strings that a smaller document in the shard has too, and on demand
     the strings around the pieces' anchors in the smallest document that has them."""
-    doc, first = shard["doc"], shard.groupby("piece")["doc"].transform("min")
-    copies, shard = shard[doc > first], shard[doc == first]  # equal pieces repeat whole
+    alike = shard.groupby(["piece", "before"], sort=False)
+    shard = shard.assign(kind=alike.ngroup(), first=alike["doc"].transform("min"))
+    copies, holders = shard[shard["doc"] > shard["first"]], shard[shard["doc"] == shard["first"]]  # copies repeat whole
+    shard = holders.drop_duplicates("kind")
     sizes = shard["piece"].map(len).to_numpy()
     text = np.frombuffer(b"".join(shard["piece"]), np.uint8)
     row = np.repeat(np.arange(len(shard)), sizes)
     offset = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    order = suffix_array(text)
-    shared = common_prefixes(text, order, length)
-    group = np.flatnonzero(shared[order] < length)  # where another string of this length begins
     whole = offset + length <= sizes[row]  # else it would run into the next piece
+    order = suffix_array(text)
+    order = order[whole[order]]
+    group = np.flatnonzero(common_prefixes(text, order, length)[order] < length)  # where another string of this length begins
     doc = shard["doc"].to_numpy()
-    first = np.minimum.reduceat(np.where(whole, doc[row], LAST_ID)[order], group)
+    docs = doc[row[order]]
+    first = np.minimum.reduceat(docs, group)
     later = np.zeros(len(text), bool)
-    later[order] = doc[row][order] > np.repeat(first, np.diff(np.append(group, len(text))))
-    later &= whole
+    later[order] = docs > np.repeat(first, np.diff(np.append(group, len(order))))
     begins = np.flatnonzero(later & ~np.append(False, later[:-1] & (row[1:] == row[:-1])))
     ends = np.flatnonzero(later & ~np.append(later[1:] & (row[1:] == row[:-1]), False))
 
-    def spans(begins: np.ndarray, ends: np.ndarray) -> pd.DataFrame:
-        start, rows = shard["start"].to_numpy(), row[begins]
-        return pd.DataFrame({"doc": doc[rows], "tag": shard["tag"].to_numpy()[rows], "start": start[rows] + offset[begins],
-                             "end": start[rows] + offset[ends] + length})
+    def spans(begins: np.ndarray, ends: np.ndarray, **more: list) -> pd.DataFrame:
+        """These strings in every place that holds their piece."""
+        kinds = shard["kind"].to_numpy()[row[begins]]
+        found = holders[["doc", "tag", "start", "kind"]].merge(
+            pd.DataFrame({"kind": kinds, "begin": offset[begins], "end": offset[ends] + length, **more}), on="kind")
+        return found.assign(start=found["start"] + found["begin"], end=found["start"] + found["end"]).drop(columns=["kind", "begin"])
     whole_copies = copies[["doc", "tag", "start"]].assign(end=copies["start"] + copies["piece"].map(len))
     repeats = pd.concat([spans(begins, ends), whole_copies])
     if not firsts:
@@ -245,7 +249,7 @@ def _repeats_in_shard(shard: pd.DataFrame, length: int, firsts: bool = False) ->
     before = shard["before"].to_numpy()[row]
     at = np.flatnonzero(whole & ~later & (offset <= before) & (before + ANCHOR <= offset + length))
     joined = text.tobytes()
-    return repeats, spans(at, at).assign(string=[joined[i:i + length] for i in at.tolist()])
+    return repeats, spans(at, at, string=[joined[i:i + length] for i in at.tolist()])
 
 
 def _to_characters(text: bytes, start: int, end: int) -> tuple[int, int]:

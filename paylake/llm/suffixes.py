@@ -82,6 +82,31 @@ def _names(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return np.cumsum(~equal) - 1
 
 
+def _stable_order(numbers: np.ndarray) -> np.ndarray:
+    """Positions of numbers below 2**32 in ascending order, by their lower and then their upper half."""
+    order = np.argsort((numbers & 0xFFFF).astype(np.uint16), kind="stable")
+    return order[np.argsort((numbers >> 16).astype(np.uint16)[order], kind="stable")]
+
+
+def _order_of_tails(rank: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Start positions of all tails of ``rank`` in sorted order, from the order of its single numbers.
+
+    Each turn, tails known by their first ``step`` numbers are told apart by the
+    next as many, whose order is known as well.
+    """
+    step = 1
+    while rank[order[-1]] < len(rank):
+        ended = np.arange(max(len(rank) - step, 0), len(rank), dtype=POSITION)
+        order = np.concatenate([ended, order[order >= step] - POSITION(step)])
+        order = order[_stable_order(rank[order])]
+        following = np.append(rank[step:], np.zeros(min(step, len(rank)), POSITION))
+        own, after = rank[order], following[order]
+        rank = np.empty_like(rank)
+        rank[order] = np.cumsum(np.append(True, (own[1:] != own[:-1]) | (after[1:] != after[:-1])))
+        step *= 2
+    return order
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Start positions of all suffixes of a byte array in sorted order.
 
@@ -99,23 +124,14 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         order = induce(text, leftmost)
         order = order[is_leftmost[order]]
         place = np.searchsorted(leftmost, order)
-        rank = np.empty(len(leftmost), np.int64)
+        rank = np.empty(len(leftmost), POSITION)
         rank[place] = _names(text, order, np.append(leftmost[1:], len(text) - 1)[place]) + 1
-        step = 1
-        while True:
-            key = rank * (len(rank) + 2) + np.append(rank[step:], np.zeros(min(step, len(rank)), np.int64))
-            order = np.argsort(key, kind="stable")
-            rank = np.empty(len(key), np.int64)
-            rank[order] = np.cumsum(np.append(True, key[order][1:] != key[order][:-1]))
-            if rank.max() == len(rank):
-                break
-            step *= 2
-        leftmost = leftmost[order]
+        leftmost = leftmost[_order_of_tails(rank, place.astype(POSITION))]
     return induce(text, leftmost)
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
-    """For each position, how many bytes its suffix shares with the one before it in order, up to ``limit``."""
+    """For each position in ``order``, how many bytes its suffix shares with the one before it there, up to ``limit``."""
     words, before = words_at(text), np.full(len(text), -1, POSITION)
     before[order[1:]] = order[:-1]
     shared, open_ = np.zeros(len(text), POSITION), np.flatnonzero(before >= 0).astype(POSITION)
