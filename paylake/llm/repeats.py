@@ -63,6 +63,17 @@ def find_anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return at, hashes[at], _mix(*around, cut)
 
 
+def _repeats_nearby(anchor: np.ndarray, around: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which of these anchors stand in the same surroundings in a smaller document among them."""
+    kind = _mix(anchor, around)
+    order = np.argsort(kind)
+    begins = np.flatnonzero(np.append(True, kind[order][1:] != kind[order][:-1]))
+    first = np.minimum.reduceat(doc[order], begins)
+    repeats = np.empty(len(doc), bool)
+    repeats[order] = doc[order] > np.repeat(first, np.diff(np.append(begins, len(doc))))
+    return repeats
+
+
 def repeated_spans(keyed: DataFrame, length: int = 50) -> DataFrame:
     """(_id, _tag, spans) of the bytes to remove from documents with _id, _tag and _text: those in any string of
     ``length`` bytes that also starts in a document with a smaller id.
@@ -71,6 +82,9 @@ def repeated_spans(keyed: DataFrame, length: int = 50) -> DataFrame:
     surroundings equal those in a smaller document, all of them repeat. Of each
     further surroundings of a shared anchor one copy goes on, and suffix arrays
     find what these have in common.
+
+    A very common anchor is settled where it is found for all documents but the
+    first of a batch; these rows are ``spread`` over all tasks.
     """
     reach = length - ANCHOR
 
@@ -79,16 +93,20 @@ def repeated_spans(keyed: DataFrame, length: int = 50) -> DataFrame:
             for doc, tag, value in _rows(batches):
                 at, hashes, around = find_anchors(value.as_py(), length)
                 yield hashes.view(np.int64), around.view(np.int64), np.full(len(at), doc.as_py()), np.full(len(at), tag.as_py()), at
-        return _in_batches(["anchor", "around", "doc", "tag", "at"], columns())
+        for batch in _in_batches(["anchor", "around", "doc", "tag", "at"], columns()):
+            if batch.num_rows:
+                repeats = _repeats_nearby(*(batch.column(c).to_numpy() for c in ("anchor", "around", "doc")))
+                yield batch.append_column("spread", pa.array(np.where(repeats, np.arange(1, len(repeats) + 1), 0)))
     found = keyed.select("_id", "_tag", F.coalesce("_text", F.lit("")).cast("binary").alias("_text")).mapInArrow(
-        anchors, "anchor bigint, around bigint, doc bigint, tag bigint, at bigint")
-    by_anchor = Window.partitionBy("anchor")
-    judged = (found.repartition("anchor")
-              .withColumn("first_alike", F.min("doc").over(Window.partitionBy("anchor", "around")))
+        anchors, "anchor bigint, around bigint, doc bigint, tag bigint, at bigint, spread bigint")
+    by_anchor = Window.partitionBy("anchor", "spread")
+    judged = (found.repartition("anchor", "spread")
+              .withColumn("first_alike", F.min("doc").over(Window.partitionBy("anchor", "spread", "around")))
               .withColumn("first", F.min("doc").over(by_anchor)).withColumn("last", F.max("doc").over(by_anchor))
               .withColumn("kinds", F.min("around").over(by_anchor) != F.max("around").over(by_anchor)))
-    repeats = F.col("doc") > F.col("first_alike")
-    judged = materialize(judged.where((F.col("first") < F.col("last")) & (repeats | F.col("kinds"))).select(
+    known = F.col("spread") > 0
+    repeats = known | (F.col("doc") > F.col("first_alike"))
+    judged = materialize(judged.where(known | (F.col("first") < F.col("last")) & (repeats | F.col("kinds"))).select(
         "anchor", "doc", "tag", "at", repeats.alias("repeats")))
 
     whole = judged.where("repeats").select("doc", "tag", (F.col("at") - reach).alias("start"), (F.col("at") + length).alias("end"))
