@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -93,19 +94,31 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, radius: int = 4, t
     return marked.join(chosen, "row", "left_semi").select("document.*")
 
 
+def _shared_bits(rows: int, radius: int) -> list[int]:
+    """Masks of bits; any two fingerprints within ``radius`` agree on all bits of at least one.
+
+    Of radius + n separate runs of bits, two such fingerprints share n whole ones.
+    A larger n gives smaller buckets, but puts each row into more of them; taken is
+    the one with the fewest comparisons, so that buckets keep their size as rows grow.
+    """
+    def compared(n: int) -> int:
+        return math.comb(radius + n, n) * max(rows >> n * (FINGERPRINT_BITS // (radius + n)), ROWS_PER_BUCKET)
+    n = min(range(1, 5), key=compared)
+    width = FINGERPRINT_BITS // (radius + n)
+    bits = min(width, max(0, math.ceil(math.log2(max(rows, 1) / ROWS_PER_BUCKET) / n)))
+    runs = [(1 << bits) - 1 << i * width for i in range(radius + n)]
+    return [sum(chosen) for chosen in combinations(runs, n)] if bits else [0]
+
+
 def close_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``radius`` bits.
 
-    Of radius + 1 separate runs of bits, two close fingerprints share at least
-    one whole, so only rows that share the first bits of some run are compared.
+    Only rows that agree on some of these bits are compared (see ``_shared_bits``).
     How many bits that is follows from the number of rows; the links found don't
     depend on it. Inside a bucket the comparison is exact, tile by tile.
     """
-    rows = distinct.count()
-    width = FINGERPRINT_BITS // (radius + 1)
-    bits = min(width, max(0, math.ceil(math.log2(max(rows, 1) / ROWS_PER_BUCKET))))
-    runs = range(radius + 1) if bits else range(1)
-    shared = F.array(*(F.shiftrightunsigned("fingerprint", i * width).bitwiseAND(F.lit((1 << bits) - 1)) for i in runs))
+    masks = _shared_bits(distinct.count(), radius)
+    shared = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(mask - (mask >> 63 << 64)).cast("bigint")) for mask in masks))
     bucketed = distinct.select("fingerprint", F.posexplode(shared).alias("run", "value"))
     tiles = tile_pairs(bucketed, ["run", "value"], "fingerprint", ROWS_PER_TILE)
 

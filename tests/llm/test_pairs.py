@@ -5,6 +5,7 @@ import uuid
 import zlib
 
 import numpy as np
+import pytest
 import xxhash
 
 import corpus_pipeline
@@ -41,11 +42,14 @@ def test_fingerprint_counts_bits_of_every_shingle():
         assert simhash.simhash(text, 4) == expected
 
 
-def test_close_fingerprints_are_all_linked(spark, monkeypatch):
+@pytest.mark.parametrize("scale", [1, 10**4, 10**7])
+def test_close_fingerprints_are_all_linked(spark, monkeypatch, scale):
     # Small buckets and tiles, so that every way of dealing rows out is taken.
     monkeypatch.setattr(simhash, "ROWS_PER_BUCKET", 16)
     monkeypatch.setattr(simhash, "ROWS_PER_TILE", 8)
     monkeypatch.setattr(simhash, "ROWS_PER_BLOCK", 4)
+    shared_bits = simhash._shared_bits  # dealt out as if there were ``scale`` times the rows
+    monkeypatch.setattr(simhash, "_shared_bits", lambda rows, radius: shared_bits(scale * rows, radius))
     rng = random.Random(1)
     values = {0, 1, (1 << 64) - 1}
     for _ in range(25):
@@ -62,6 +66,18 @@ def test_close_fingerprints_are_all_linked(spark, monkeypatch):
     assert {frozenset(g) for g in got.values()} == {g for g in groups if len(g) > 1}
 
 
+def test_close_fingerprints_agree_on_some_of_the_shared_bits():
+    rng = random.Random(4)
+    for radius in (0, 1, 3, 4, 7):
+        for rows in (0, 10, 10**5, 10**8, 10**10, 10**13):
+            masks = simhash._shared_bits(rows, radius)
+            for _ in range(50):
+                flipped = sum(1 << b for b in rng.sample(range(64), radius))
+                assert any(mask & flipped == 0 for mask in masks)
+    for rows in (10**6, 10**8, 10**10, 10**11):
+        assert rows >> simhash._shared_bits(rows, 4)[0].bit_count() <= 4 * simhash.ROWS_PER_BUCKET
+
+
 def test_one_odd_document_of_each_group_stays(spark, odd_docs):
     groups = simhash.near_duplicates(odd_docs)
     assert groups.count() == odd_docs.count()
