@@ -6,11 +6,10 @@
 * dormant spike: a burst of payments by a sender that was almost silent in
   the day before.
 
-No sliding frame is evaluated per payment. Each instant at which a sender paid
-asks how many payments came before it and before the starts of its windows;
-running totals over (sender, time bucket) answer all of these at once, so the
-work grows with the number of payments however busy a sender is, and no task
-holds a whole sender's history.
+No sliding frame is evaluated per payment: every count is a difference of two
+running totals, up to the payment and up to the start of its window. So the work
+grows with the number of payments however busy a sender is. Payments are moved
+once, to their sender's time bucket, so no task holds a whole sender's history.
 """
 
 from __future__ import annotations
@@ -36,7 +35,7 @@ class FraudParams:
     dormant_lookback_seconds: int = 24 * 3600
     dormant_min_payments: int = 15
     dormant_max_prior: int = 2
-    bucket_seconds: int = 3600
+    bucket_seconds: int = 4 * 24 * 3600
 
 
 #: What the detectors read of a Silver payment.
@@ -45,71 +44,66 @@ FRAUD_COLUMNS = ["transaction_id", "sender_national_id_hash", "event_timestamp",
 SENDER = "sender_national_id_hash"
 
 
-def _totals_before(silver: DataFrame, p: FraudParams) -> DataFrame:
-    """Payments and amounts of a sender before each of its instants and before its windows' starts."""
-    instants = silver.groupBy(SENDER, "event_timestamp").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(cents(F.col("amount_thb"))).alias("cents"),
-        F.sum("amount_thb").alias("amount"))
-    back = {"now": 0, "burst": p.burst_seconds, "spike": p.dormant_spike_seconds,
-            "quiet": p.dormant_spike_seconds + p.dormant_lookback_seconds}
-    questions = F.array(*(F.struct(F.lit(name).alias("asks"), F.timestamp_micros(
-        F.unix_micros("event_timestamp") - seconds * MICROS_PER_SECOND).alias("at")) for name, seconds in back.items()))
-    # Only the question about the instant itself carries its payments into the totals.
-    asked = instants.select("*", F.inline(questions))
-    asked = asked.select(SENDER, "event_timestamp", "asks", "at", bucket_of(F.col("at"), p.bucket_seconds).alias("_bucket"),
-                         *(F.when(F.col("asks") == "now", F.col(c)).alias(c) for c in ("n", "cents", "amount")))
-
-    per_bucket = asked.groupBy(SENDER, "_bucket").agg(*(F.sum(c).alias(c) for c in ("n", "cents", "amount")))
-    earlier = Window.partitionBy(SENDER).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(F.col(SENDER).alias("_sender"), F.col("_bucket").alias("_of"),
-                                *(F.sum(c).over(earlier).alias(f"_{c}") for c in ("n", "cents", "amount")))
-    placed = asked.join(offsets, F.col(SENDER).eqNullSafe(F.col("_sender")) & (F.col("_bucket") == F.col("_of")))
-
-    before = (Window.partitionBy(SENDER, "_bucket").orderBy(F.unix_micros("at"))
-              .rangeBetween(Window.unboundedPreceding, -1))
-    totals = placed.select(SENDER, "event_timestamp", "asks", F.col("n").alias("own"), *(
-        (F.coalesce(f"_{c}", F.lit(0)) + F.coalesce(F.sum(c).over(before), F.lit(0))).alias(c)
-        for c in ("n", "cents", "amount")))
-
-    def answer(name: str, column: str = "n"):
-        return F.max(F.when(F.col("asks") == name, F.col(column)))
+def _placed(silver: DataFrame, p: FraudParams) -> DataFrame:
+    """Payments by sender and time bucket, with all that their windows and totals need.
 
-    upto = answer("now") + F.max("own")
-    return totals.groupBy(SENDER, "event_timestamp").agg(
-        (upto - answer("burst")).alias("payments_in_window"), (upto - answer("spike")).alias("payments_60s"),
-        (answer("spike") - answer("quiet")).alias("payments_prior_24h"), answer("now").alias("prior_count"),
-        answer("now", "cents").alias("_prior_sum"), answer("now", "amount").alias("_prior_amount"))
+    Beside its own payments (``_home``) a bucket holds copies of those that the
+    longest window reaches back to, and one row, just before the bucket starts,
+    with the sender's totals over all earlier buckets (``_n``, ``_cents``, ``_amount``).
+    """
+    reach = max(p.burst_seconds, p.dormant_spike_seconds + p.dormant_lookback_seconds)
+    width = max(p.bucket_seconds, reach)
+    own = ("transaction_id", "amount_thb", "is_anomaly", "anomaly_type")
+    payments = with_halo(silver.select(*FRAUD_COLUMNS).where(F.col("event_timestamp").isNotNull()), "event_timestamp", reach, width)
+    payments = payments.withColumns({c: F.when(F.col("_home"), F.col(c)) for c in own})
+
+    per_bucket = silver.where(F.col("event_timestamp").isNotNull()).groupBy(
+        SENDER, bucket_of(F.col("event_timestamp"), width).alias("_bucket")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(cents(F.col("amount_thb"))).alias("cents"), F.sum("amount_thb").alias("amount"))
+    earlier = Window.partitionBy(SENDER).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    opening = per_bucket.select(
+        SENDER, "_bucket", F.timestamp_micros(F.col("_bucket") * (width * MICROS_PER_SECOND) - 1).alias("event_timestamp"),
+        F.lit(False).alias("_home"), *(F.sum(c).over(earlier).alias(f"_{c}") for c in ("n", "cents", "amount")))
+    # A sender's first bucket has nothing before it.
+    return payments.unionByName(opening.where(F.col("_n").isNotNull()), allowMissingColumns=True).repartition(SENDER, "_bucket")
 
 
-def _receivers_in_window(silver: DataFrame, p: FraudParams) -> DataFrame:
-    """Distinct receivers of a sender in the burst window that ends at each of its instants.
+def fraud_features(silver: DataFrame, p: FraudParams = FraudParams()) -> DataFrame:
+    """Per Silver payment: the window counts and prior totals the detectors use.
 
-    A payment makes its receiver count from its own instant until the window has
-    passed or the receiver is paid again, so every receiver counts at most once
-    at any time and a running sum of comings and goings is the distinct count.
+    A receiver enters the burst window with a payment unless it is in there
+    already, and leaves it with its last payment, so the distinct receivers are
+    those that entered less those that left.
     """
-    paid = silver.select(SENDER, "event_timestamp", F.col("receiver_account_masked").alias("receiver")).distinct()
-    paid = with_halo(paid, "event_timestamp", p.burst_seconds, max(p.bucket_seconds, p.burst_seconds))
     at = F.unix_micros("event_timestamp")
-    again = F.lead(at).over(Window.partitionBy(SENDER, "_bucket", "receiver").orderBy("event_timestamp"))
-    paid = paid.withColumn("gone", F.least(at + p.burst_seconds * MICROS_PER_SECOND + 1, again))
-    counts = F.when(F.col("receiver").isNotNull(), 1).otherwise(0)
-    changes = paid.select(SENDER, "_bucket", "event_timestamp", "_home", F.inline(F.array(
-        F.struct(at.alias("at"), counts.alias("change"), F.lit(True).alias("comes")),
-        F.struct(F.col("gone").alias("at"), (-counts).alias("change"), F.lit(False).alias("comes")))))
-    upto = Window.partitionBy(SENDER, "_bucket").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
-    return (changes.withColumn("receivers", F.sum("change").over(upto)).where("comes AND _home")
-            .groupBy(SENDER, "event_timestamp").agg(F.max("receivers").alias("receivers_in_window")))
-
-
-def fraud_features(silver: DataFrame, p: FraudParams = FraudParams()) -> DataFrame:
-    """Per Silver payment: the window counts and prior totals the detectors use."""
-    features = silver.select(*FRAUD_COLUMNS, cents(F.col("amount_thb")).alias("_cents"))
-    for found in (_totals_before(silver, p), _receivers_in_window(silver, p)):
-        found = found.withColumnsRenamed({SENDER: "_sender", "event_timestamp": "_at"})
-        features = features.join(found, F.col(SENDER).eqNullSafe(F.col("_sender"))
-                                 & (F.col("event_timestamp") == F.col("_at"))).drop("_sender", "_at")
-    return features.drop("receiver_account_masked")
+    is_payment = F.col("_n").isNull()
+    of_receiver = Window.partitionBy(SENDER, "_bucket", "receiver_account_masked").orderBy("event_timestamp")
+    known = is_payment & F.col("receiver_account_masked").isNotNull()
+    burst = p.burst_seconds * MICROS_PER_SECOND
+    placed = _placed(silver, p).withColumns({
+        "_at": at, "_payment": is_payment.cast("long"),
+        "_enters": (known & F.coalesce(at - F.lag(at).over(of_receiver) > burst, F.lit(True))).cast("long"),
+        "_leaves": (known & F.coalesce(F.lead(at).over(of_receiver) - at > burst, F.lit(True))).cast("long")})
+    own_cents = cents(F.col("amount_thb"))
+
+    def total(value, seconds: int = 0, before: int = 1):
+        """Sum over the rows more than ``seconds`` ago (with ``before=0``: at least)."""
+        upto = (Window.partitionBy(SENDER, "_bucket").orderBy("_at")
+                .rangeBetween(Window.unboundedPreceding, -seconds * MICROS_PER_SECOND - before))
+        return F.coalesce(F.sum(value).over(upto), F.lit(0))
+
+    until_now = total("_payment", before=0)
+    until_spike = total("_payment", p.dormant_spike_seconds)
+    counted = placed.select(
+        *(c for c in FRAUD_COLUMNS if c != "receiver_account_masked"), "_home", own_cents.alias("_cents"),
+        (until_now - total("_payment", p.burst_seconds)).alias("payments_in_window"),
+        (until_now - until_spike).alias("payments_60s"),
+        (until_spike - total("_payment", p.dormant_spike_seconds + p.dormant_lookback_seconds)).alias("payments_prior_24h"),
+        total(F.when(F.col("_home"), 1).otherwise(F.col("_n"))).alias("prior_count"),
+        total(F.coalesce("_cents", own_cents)).alias("_prior_sum"),
+        total(F.coalesce("_amount", "amount_thb")).alias("_prior_amount"),
+        (total("_enters", before=0) - total("_leaves", p.burst_seconds)).alias("receivers_in_window"))
+    return counted.where("_home").drop("_home")
 
 
 def velocity_flag(p: FraudParams = FraudParams()):

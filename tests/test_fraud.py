@@ -117,3 +117,22 @@ def test_window_counts_match_brute_force_for_a_busy_sender(spark):
     for r in rows:
         window = [x[3] for x in rows if r[7] - dt.timedelta(seconds=90) <= x[7] <= r[7]]
         assert got[r[0]] == (len(window), len({x for x in window if x is not None}))
+
+
+def test_features_move_payments_once(spark):
+    """Beside payments only totals are exchanged: per sender and bucket, then per sender."""
+    silver = spark.createDataFrame(_rows(), as_nullable(BRONZE_PAYMENTS))
+    plan = fraud.fraud_features(silver)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 3
+
+
+def test_totals_and_lookbacks_cross_bucket_edges(spark):
+    """One payment every five hours over 20 days: each sees all earlier ones and those of a day."""
+    start = EDGE - dt.timedelta(days=10)
+    rows = [(f"t{i}", "slow", "****0000", "****1", 10.0 + i, "retail", "web", start + dt.timedelta(hours=5 * i),
+             False, None, EDGE, "run", True, EDGE.date(), 0, i) for i in range(96)]
+    got = {r.transaction_id: r for r in fraud.fraud_features(spark.createDataFrame(rows, as_nullable(BRONZE_PAYMENTS))).collect()}
+    for i in range(96):
+        r = got[f"t{i}"]
+        assert (r.prior_count, r._prior_sum) == (i, sum(10 + j for j in range(i)))
+        assert (r.payments_prior_24h, r.payments_in_window, r.receivers_in_window) == (min(i, 4), 1, 1)
