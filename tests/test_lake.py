@@ -1,5 +1,6 @@
 """Lake jobs and streams: effects on tables, idempotence, restart and replay."""
 
+import glob
 import datetime as dt
 import json
 import os
@@ -185,8 +186,7 @@ def test_erasure_rewrites_only_touched_dates(spark, lake):
 
 
 def test_compaction_keeps_rows_and_is_stable(spark, lake, sf001):
-    from paylake.sources.tables import read_table
-    jobs.create_bronze_tables(lake)
+        jobs.create_bronze_tables(lake)
     rows = read_table(spark, sf001, "bronze_payments").select(*PAYMENT_COLUMNS)
     # Many small files per date, as short micro-batches leave them.
     rows.repartition(16, "source_offset").write.mode("append").partitionBy("event_date") \
@@ -203,8 +203,7 @@ def test_compaction_keeps_rows_and_is_stable(spark, lake, sf001):
 
 
 def test_compaction_settles_with_several_files_per_date(spark, lake, sf001):
-    from paylake.sources.tables import read_table
-    jobs.create_bronze_tables(lake)
+        jobs.create_bronze_tables(lake)
     assert lake.compact(jobs.PAYMENTS, BRONZE_PAYMENTS, "event_date").count() == 0
     rows = read_table(spark, sf001, "bronze_payments").select(*PAYMENT_COLUMNS).where("event_date is not null")
     dates = [r[0] for r in rows.groupBy("event_date").count().orderBy(F.desc("count")).limit(2).collect()]
@@ -239,8 +238,7 @@ def test_stream_observes_its_outcomes(spark, lake):
 
 
 def test_quality_gate_and_refresh(spark, lake, sf001):
-    from paylake.sources.tables import read_table
-    bronze = read_table(spark, sf001, "bronze_payments")
+        bronze = read_table(spark, sf001, "bronze_payments")
     with pytest.raises(jobs.QualityGateFailed):
         jobs.refresh_gold(lake, bronze, read_table(spark, sf001, "bronze_prices"),
                           read_table(spark, sf001, "ticker_listing"), gate_first=True)
@@ -283,8 +281,7 @@ def test_tables_scan_by_name(spark, lake):
 
 def test_encoded_rows_replay_as_a_feed(spark, sf001):
     from paylake.sources.feeds import as_message_log
-    from paylake.sources.tables import read_table
-    bars = read_table(spark, sf001, "bronze_prices")
+        bars = read_table(spark, sf001, "bronze_prices")
     log = as_message_log(ingest.encode_price_messages(bars), partitions=3)
     positions = log.select("partition", "offset").distinct().count()
     assert positions == log.count() == bars.count()
@@ -294,3 +291,10 @@ def test_encoded_rows_replay_as_a_feed(spark, sf001):
         bars, "equity_prices", [F.col("ticker"), F.col("close")], key=F.col("ticker")), partitions=4)
     per_key = keyed.groupBy("key").agg(F.countDistinct("partition").alias("n"))
     assert per_key.where("n > 1").count() == 0
+
+
+def test_models_are_packed_and_written_as_they_lie(spark, lake):
+    lake.replace(spark.range(100).repartition(3), "numbers", cluster=False)
+    files = glob.glob(lake.location("numbers").removeprefix("file:") + "/*.parquet")
+    assert len(files) == 3 and all(".zstd." in f for f in files)
+    assert lake.read("numbers").count() == 100
