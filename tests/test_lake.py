@@ -15,6 +15,8 @@ from paylake.plans import jobs
 from paylake.schemas import BRONZE_PAYMENTS, BRONZE_PRICES, PAYMENT_COLUMNS, PRICE_COLUMNS, as_nullable
 from paylake.sources.feeds import stream_message_log
 from paylake.sources.lake import Lake
+from paylake.sources.tables import read_table
+from paylake.streaming import payments as payment_streams
 from paylake.streaming.payments import METRICS, LatePaymentStream, PaymentStream
 from paylake.streaming.prices import PriceStream
 
@@ -186,7 +188,8 @@ def test_erasure_rewrites_only_touched_dates(spark, lake):
 
 
 def test_compaction_keeps_rows_and_is_stable(spark, lake, sf001):
-        jobs.create_bronze_tables(lake)
+    from paylake.sources.tables import read_table
+    jobs.create_bronze_tables(lake)
     rows = read_table(spark, sf001, "bronze_payments").select(*PAYMENT_COLUMNS)
     # Many small files per date, as short micro-batches leave them.
     rows.repartition(16, "source_offset").write.mode("append").partitionBy("event_date") \
@@ -203,7 +206,8 @@ def test_compaction_keeps_rows_and_is_stable(spark, lake, sf001):
 
 
 def test_compaction_settles_with_several_files_per_date(spark, lake, sf001):
-        jobs.create_bronze_tables(lake)
+    from paylake.sources.tables import read_table
+    jobs.create_bronze_tables(lake)
     assert lake.compact(jobs.PAYMENTS, BRONZE_PAYMENTS, "event_date").count() == 0
     rows = read_table(spark, sf001, "bronze_payments").select(*PAYMENT_COLUMNS).where("event_date is not null")
     dates = [r[0] for r in rows.groupBy("event_date").count().orderBy(F.desc("count")).limit(2).collect()]
@@ -238,7 +242,8 @@ def test_stream_observes_its_outcomes(spark, lake):
 
 
 def test_quality_gate_and_refresh(spark, lake, sf001):
-        bronze = read_table(spark, sf001, "bronze_payments")
+    from paylake.sources.tables import read_table
+    bronze = read_table(spark, sf001, "bronze_payments")
     with pytest.raises(jobs.QualityGateFailed):
         jobs.refresh_gold(lake, bronze, read_table(spark, sf001, "bronze_prices"),
                           read_table(spark, sf001, "ticker_listing"), gate_first=True)
@@ -281,7 +286,8 @@ def test_tables_scan_by_name(spark, lake):
 
 def test_encoded_rows_replay_as_a_feed(spark, sf001):
     from paylake.sources.feeds import as_message_log
-        bars = read_table(spark, sf001, "bronze_prices")
+    from paylake.sources.tables import read_table
+    bars = read_table(spark, sf001, "bronze_prices")
     log = as_message_log(ingest.encode_price_messages(bars), partitions=3)
     positions = log.select("partition", "offset").distinct().count()
     assert positions == log.count() == bars.count()
@@ -298,3 +304,14 @@ def test_models_are_packed_and_written_as_they_lie(spark, lake):
     files = glob.glob(lake.location("numbers").removeprefix("file:") + "/*.parquet")
     assert len(files) == 3 and all(".zstd." in f for f in files)
     assert lake.read("numbers").count() == 100
+
+
+def test_late_stream_looks_into_its_tables_once_for_each_start(spark, lake, sf001, monkeypatch):
+    log = lake.location("_log")
+    read_table(spark, sf001, "payment_feed").limit(900).repartition(3).write.parquet(log)
+    looks = []
+    monkeypatch.setattr(payment_streams, "drop_stored", lambda batch, stored: looks.append(1) or batch)
+    for query in LatePaymentStream(lake).start_both(stream_message_log(spark, log, 1), lake.location("_cp"), {"availableNow": True}):
+        query.awaitTermination()
+        assert len([p for p in query.recentProgress if p["numInputRows"]]) == 3
+    assert len(looks) == 2
