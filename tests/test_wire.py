@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import math
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -93,6 +94,13 @@ def test_payment_rule_order_and_edge_cases(spark):
     ]
 
 
+def test_payments_are_judged_by_compiled_code(spark, capsys):
+    """The JVM interprets methods of more than 8,000 bytes on every row instead of compiling them."""
+    ingest.stage_payments(_feed(spark, [_with()])).explain(mode="codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_price_rules(spark):
     good = {"ticker": "ABC.XB", "trade_date": "2026-03-02", "open": 1.0, "high": 2.0, "low": 0.5, "close": 1.5,
             "volume": 10, "ingested_at": "2026-03-02T11:00:00+00:00", "is_correction": False,
@@ -118,7 +126,8 @@ INSTANTS = ['2026-03-31T10:00:00.123456+00:00', '2026-03-31T01:00:00+07:00', '20
             '2026-03-31T10:00:60Z', '2026-03-31T10:00:00.1234567891Z', '2026-3-31T10:00:00Z',
             '2026-03-31T10:00:00+0700', '2026-03-31T10:00:00 UTC', 'garbage', '2026-03-31T10:00:00.Z',
             '2026-03-31T10:00:00+07:00Z', '2026-03-31T10:00:00.5-03:30', '2024-02-29T23:59:59.999999Z',
-            '2026-03-31T23:60Z', None, '']
+            '2026-03-31T23:60Z', None, '', '2026-03-31T10:00:00+19:00', '2026-02-30 10:00:00.5+07:00',
+            '2026-03-31 10:00:00.999999999-11:00', ' 2026-03-31T10:00:00Z', '2026-03-31T10:00:00Z ']
 
 
 def test_parse_instant_matches_bruteforce(spark):
